@@ -1,0 +1,447 @@
+"""Recurrent classifiers of profitable days, trained data-parallel on Spark.
+
+Network: recurrent layer of 64 units returning sequences -> dropout 0.2 ->
+recurrent layer of 32 units -> dropout 0.2 -> dense 16 (ReLU) -> sigmoid.  The
+recurrent layers are LSTM or GRU cells with ReLU as their activation and
+sigmoid gates.  Loss: binary cross-entropy; Adam (rate 0.001); batches of 32;
+at most 50 epochs, stopping 10 epochs after the lowest validation loss and
+keeping that epoch's weights.
+
+Training is synchronous model averaging: every epoch the current weights and
+Adam state are broadcast, each task runs shuffled mini-batches over its shard of
+training samples with NumPy, and the driver averages the returned weights by
+shard size (McMahan et al., 2017).  Samples stay on the executors; only weights
+(about 30,000 numbers) and loss sums cross to the driver.  Shards are fixed by a
+hash of the sample date, so a run is repeatable; a training set small enough
+for one shard trains exactly like a single-machine run.  The same job that
+trains epoch e + 1 first scores the validation samples with the weights of
+epoch e, so each epoch costs one Spark job.
+"""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodlens.session import ship_package
+
+HIDDEN = (64, 32)
+DENSE = 16
+DROPOUT = 0.2
+LEARNING_RATE = 1e-3
+BATCH = 32
+MAX_EPOCHS = 50
+PATIENCE = 10
+ROWS_PER_SHARD = 4096
+SEED = 42
+
+
+# ---- NumPy kernels --------------------------------------------------------------
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -60, 60)))
+
+
+def _glorot(rng, fan_in, fan_out):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=(fan_in, fan_out))
+
+
+def _orthogonal(rng, rows, cols):
+    a = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q.T[:rows, :cols] if rows < cols else q[:rows, :cols]
+
+
+def init_params(cell: str, n_features: int, seed: int = SEED) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    gates = 4 if cell == "lstm" else 3
+    p: dict[str, np.ndarray] = {}
+    d = n_features
+    for li, h in enumerate(HIDDEN):
+        p[f"W{li}"] = _glorot(rng, d, gates * h)
+        p[f"U{li}"] = np.concatenate([_orthogonal(rng, h, h) for _ in range(gates)], axis=1)
+        b = np.zeros(gates * h)
+        if cell == "lstm":
+            b[h : 2 * h] = 1.0  # forget-gate bias starts at 1
+            p[f"b{li}"] = b
+        else:
+            p[f"b{li}"] = b
+            p[f"c{li}"] = np.zeros(gates * h)  # recurrent bias of the candidate path
+        d = h
+    p["Wd"] = _glorot(rng, HIDDEN[-1], DENSE)
+    p["bd"] = np.zeros(DENSE)
+    p["Wo"] = _glorot(rng, DENSE, 1)
+    p["bo"] = np.zeros(1)
+    return p
+
+
+def _lstm_forward(x, W, U, b):
+    n, t_len, _ = x.shape
+    h_dim = U.shape[0]
+    h = np.zeros((n, h_dim))
+    c = np.zeros((n, h_dim))
+    hs, cache = [], []
+    for t in range(t_len):
+        z = x[:, t] @ W + h @ U + b
+        i = _sigmoid(z[:, :h_dim])
+        f = _sigmoid(z[:, h_dim : 2 * h_dim])
+        gp = z[:, 2 * h_dim : 3 * h_dim]
+        g = np.maximum(gp, 0.0)
+        o = _sigmoid(z[:, 3 * h_dim :])
+        c_new = f * c + i * g
+        hc = np.maximum(c_new, 0.0)
+        h_new = o * hc
+        cache.append((x[:, t], h, c, i, f, gp, g, o, c_new, hc))
+        h, c = h_new, c_new
+        hs.append(h)
+    return np.stack(hs, axis=1), cache
+
+
+def _lstm_backward(dH, cache, W, U):
+    h_dim = U.shape[0]
+    dW, dU = np.zeros_like(W), np.zeros_like(U)
+    db = np.zeros(W.shape[1])
+    dX = np.zeros((dH.shape[0], dH.shape[1], W.shape[0]))
+    dh_next = np.zeros((dH.shape[0], h_dim))
+    dc_next = np.zeros((dH.shape[0], h_dim))
+    for t in reversed(range(dH.shape[1])):
+        x_t, h_prev, c_prev, i, f, gp, g, o, c, hc = cache[t]
+        dh = dH[:, t] + dh_next
+        do = dh * hc
+        dc = dc_next + dh * o * (c > 0)
+        di, dg, df = dc * g, dc * i, dc * c_prev
+        dz = np.concatenate(
+            [di * i * (1 - i), df * f * (1 - f), dg * (gp > 0), do * o * (1 - o)], axis=1
+        )
+        dW += x_t.T @ dz
+        dU += h_prev.T @ dz
+        db += dz.sum(0)
+        dX[:, t] = dz @ W.T
+        dh_next = dz @ U.T
+        dc_next = dc * f
+    return dX, dW, dU, db
+
+
+def _gru_forward(x, W, U, b, c_rec):
+    n, t_len, _ = x.shape
+    h_dim = U.shape[0]
+    h = np.zeros((n, h_dim))
+    hs, cache = [], []
+    for t in range(t_len):
+        xz = x[:, t] @ W + b
+        hz = h @ U + c_rec
+        z = _sigmoid(xz[:, :h_dim] + hz[:, :h_dim])
+        r = _sigmoid(xz[:, h_dim : 2 * h_dim] + hz[:, h_dim : 2 * h_dim])
+        cand_pre = xz[:, 2 * h_dim :] + r * hz[:, 2 * h_dim :]
+        cand = np.maximum(cand_pre, 0.0)
+        h_new = z * h + (1 - z) * cand
+        cache.append((x[:, t], h, z, r, hz[:, 2 * h_dim :], cand_pre, cand))
+        h = h_new
+        hs.append(h)
+    return np.stack(hs, axis=1), cache
+
+
+def _gru_backward(dH, cache, W, U):
+    h_dim = U.shape[0]
+    dW, dU = np.zeros_like(W), np.zeros_like(U)
+    db, dc = np.zeros(W.shape[1]), np.zeros(U.shape[1])
+    dX = np.zeros((dH.shape[0], dH.shape[1], W.shape[0]))
+    dh_next = np.zeros((dH.shape[0], h_dim))
+    for t in reversed(range(dH.shape[1])):
+        x_t, h_prev, z, r, hz_c, cand_pre, cand = cache[t]
+        dh = dH[:, t] + dh_next
+        dz = dh * (h_prev - cand)
+        dcand_pre = dh * (1 - z) * (cand_pre > 0)
+        dr = dcand_pre * hz_c
+        dzz = dz * z * (1 - z)
+        drr = dr * r * (1 - r)
+        dxz = np.concatenate([dzz, drr, dcand_pre], axis=1)
+        dhz = np.concatenate([dzz, drr, dcand_pre * r], axis=1)
+        dW += x_t.T @ dxz
+        db += dxz.sum(0)
+        dU += h_prev.T @ dhz
+        dc += dhz.sum(0)
+        dX[:, t] = dxz @ W.T
+        dh_next = dh * z + dhz @ U.T
+    return dX, dW, dU, db, dc
+
+
+def forward(cell: str, p, x, rng=None):
+    """Probabilities, and the cache for backward when ``rng`` (dropout) is given."""
+    caches = []
+    out = x
+    for li in range(len(HIDDEN)):
+        if cell == "lstm":
+            seq, cache = _lstm_forward(out, p[f"W{li}"], p[f"U{li}"], p[f"b{li}"])
+        else:
+            seq, cache = _gru_forward(out, p[f"W{li}"], p[f"U{li}"], p[f"b{li}"], p[f"c{li}"])
+        last = li == len(HIDDEN) - 1
+        layer_out = seq[:, -1] if last else seq
+        mask = None
+        if rng is not None:
+            mask = (rng.random(layer_out.shape) >= DROPOUT) / (1.0 - DROPOUT)
+            layer_out = layer_out * mask
+        caches.append((cache, mask, seq.shape))
+        out = layer_out
+    dense_pre = out @ p["Wd"] + p["bd"]
+    dense = np.maximum(dense_pre, 0.0)
+    prob = _sigmoid(dense @ p["Wo"] + p["bo"])[:, 0]
+    return prob, (caches, out, dense_pre, dense)
+
+
+def backward(cell: str, p, prob, y, state):
+    caches, top, dense_pre, dense = state
+    n = len(y)
+    g: dict[str, np.ndarray] = {}
+    dlogit = ((prob - y) / n)[:, None]
+    g["Wo"] = dense.T @ dlogit
+    g["bo"] = dlogit.sum(0)
+    ddense = dlogit @ p["Wo"].T * (dense_pre > 0)
+    g["Wd"] = top.T @ ddense
+    g["bd"] = ddense.sum(0)
+    dout = ddense @ p["Wd"].T
+    for li in reversed(range(len(HIDDEN))):
+        cache, mask, seq_shape = caches[li]
+        if mask is not None:
+            dout = dout * mask
+        if li == len(HIDDEN) - 1:
+            dH = np.zeros(seq_shape)
+            dH[:, -1] = dout
+        else:
+            dH = dout
+        if cell == "lstm":
+            dX, dW, dU, db = _lstm_backward(dH, cache, p[f"W{li}"], p[f"U{li}"])
+        else:
+            dX, dW, dU, db, dc = _gru_backward(dH, cache, p[f"W{li}"], p[f"U{li}"])
+            g[f"c{li}"] = dc
+        g[f"W{li}"], g[f"U{li}"], g[f"b{li}"] = dW, dU, db
+        dout = dX
+    return g
+
+
+def bce(prob, y):
+    q = np.clip(prob, 1e-7, 1 - 1e-7)
+    return -(y * np.log(q) + (1 - y) * np.log(1 - q))
+
+
+def adam_step(p, g, m, v, t, lr=LEARNING_RATE, b1=0.9, b2=0.999, eps=1e-7):
+    for k in p:
+        m[k] = b1 * m[k] + (1 - b1) * g[k]
+        v[k] = b2 * v[k] + (1 - b2) * g[k] ** 2
+        mh = m[k] / (1 - b1**t)
+        vh = v[k] / (1 - b2**t)
+        p[k] = p[k] - lr * mh / (np.sqrt(vh) + eps)
+
+
+def _pack(obj) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **obj)
+    return buf.getvalue()
+
+
+def _unpack(data: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(data)) as z:
+        return {k: z[k] for k in z.files}
+
+
+# ---- Spark orchestration ---------------------------------------------------------
+
+
+@dataclass
+class SequenceNet:
+    """A trained network: weights, feature scaling and its per-epoch history."""
+
+    cell: str
+    params: dict[str, np.ndarray]
+    means: np.ndarray
+    sds: np.ndarray
+    history: list[dict] = field(default_factory=list)
+
+    @property
+    def epochs(self) -> int:
+        return len(self.history)
+
+    def predict(self, samples: DataFrame) -> DataFrame:
+        """Adds ``probability`` to rows with ``features`` (array of feature rows)."""
+        ship_package(samples.sparkSession)
+        blob = samples.sparkSession.sparkContext.broadcast(_pack(self.params))
+        cell, means, sds = self.cell, self.means, self.sds
+        schema = "date date, label int, probability double"
+
+        def score(batches):
+            params = _unpack(blob.value)
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                x = (_features(pdf) - means) / sds
+                prob, _ = forward(cell, params, x)
+                yield pd.DataFrame({"date": pdf["date"], "label": pdf["label"], "probability": prob})
+
+        return samples.select("date", "label", "features").mapInPandas(score, schema)
+
+
+def _features(pdf: pd.DataFrame) -> np.ndarray:
+    return np.stack([np.stack([np.asarray(r, dtype=np.float64) for r in seq]) for seq in pdf["features"]])
+
+
+def _feature_stats(train: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = train.select(F.explode("features").alias("row"))
+    cols = [F.col("row")[i] for i in range(n_features)]
+    row = steps.agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)],
+    ).first()
+    means = np.array([row[f"m{i}"] or 0.0 for i in range(n_features)])
+    sds = np.array([row[f"s{i}"] or 0.0 for i in range(n_features)])
+    sds[sds <= 0] = 1.0
+    return means, sds
+
+
+def train_network(
+    cell: str,
+    samples: DataFrame,
+    max_epochs: int = MAX_EPOCHS,
+    patience: int = PATIENCE,
+    seed: int = SEED,
+    scale: bool = True,
+) -> SequenceNet:
+    """Fit one network on samples with ``split`` in train/validation (see module doc)."""
+    spark = samples.sparkSession
+    ship_package(spark)
+    fit_rows = samples.where(F.col("split").isin("train", "validation")).select(
+        "date", "label", "features", "split"
+    )
+    n_train = fit_rows.where(F.col("split") == "train").count()
+    first = fit_rows.select(F.size(F.col("features")[0])).first()
+    n_features = int(first[0]) if first else 0
+    if scale:
+        means, sds = _feature_stats(fit_rows.where(F.col("split") == "train"), n_features)
+    else:
+        means, sds = np.zeros(n_features), np.ones(n_features)
+    shards = max(1, min(spark.sparkContext.defaultParallelism, n_train // ROWS_PER_SHARD))
+    data = (
+        fit_rows.repartition(shards, F.xxhash64("date"))
+        .sortWithinPartitions("date")
+        .checkpoint()
+        .cache()
+    )
+    params = init_params(cell, n_features, seed)
+    m = {k: np.zeros_like(v) for k, v in params.items()}
+    v = {k: np.zeros_like(v) for k, v in params.items()}
+    step = 0
+    net = SequenceNet(cell, params, means, sds)
+    best_loss, best_params, since_best = None, None, 0
+    schema = "kind string, n long, loss double, correct long, weights binary"
+
+    def run_epoch(epoch: int, state: bytes, train: bool):
+        blob = spark.sparkContext.broadcast(state)
+
+        def task(batches):
+            st = _unpack(blob.value)
+            p = {k[2:]: st[k] for k in st if k.startswith("p:")}
+            mm = {k[2:]: st[k] for k in st if k.startswith("m:")}
+            vv = {k[2:]: st[k] for k in st if k.startswith("v:")}
+            t0 = int(st["step"][0])
+            frames = [b for b in batches if len(b)]
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
+            x = (_features(pdf) - means) / sds
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            is_val = (pdf["split"] == "validation").to_numpy()
+            if is_val.any():
+                prob, _ = forward(cell, p, x[is_val])
+                yield pd.DataFrame(
+                    {
+                        "kind": ["validation"],
+                        "n": [int(is_val.sum())],
+                        "loss": [float(bce(prob, y[is_val]).sum())],
+                        "correct": [int(((prob > 0.5) == (y[is_val] > 0.5)).sum())],
+                        "weights": [b""],
+                    }
+                )
+            if not train:
+                return
+            xt, yt = x[~is_val], y[~is_val]
+            if len(yt) == 0:
+                return
+            ctx = TaskContext.get()
+            part = ctx.partitionId() if ctx is not None else 0
+            rng = np.random.default_rng([seed, epoch, part])
+            order = rng.permutation(len(yt))
+            loss_sum, correct, t = 0.0, 0, t0
+            for s in range(0, len(order), BATCH):
+                idx = order[s : s + BATCH]
+                prob, cache = forward(cell, p, xt[idx], rng)
+                loss_sum += float(bce(prob, yt[idx]).sum())
+                correct += int(((prob > 0.5) == (yt[idx] > 0.5)).sum())
+                grads = backward(cell, p, prob, yt[idx], cache)
+                t += 1
+                adam_step(p, grads, mm, vv, t)
+            out = {f"p:{k}": a for k, a in p.items()}
+            out.update({f"m:{k}": a for k, a in mm.items()})
+            out.update({f"v:{k}": a for k, a in vv.items()})
+            out["step"] = np.array([t])
+            yield pd.DataFrame(
+                {"kind": ["train"], "n": [len(yt)], "loss": [loss_sum], "correct": [correct], "weights": [_pack(out)]}
+            )
+
+        rows = data.mapInPandas(task, schema).collect()
+        blob.unpersist()
+        return rows
+
+    def state_blob(p, mm, vv, t):
+        out = {f"p:{k}": a for k, a in p.items()}
+        out.update({f"m:{k}": a for k, a in mm.items()})
+        out.update({f"v:{k}": a for k, a in vv.items()})
+        out["step"] = np.array([t])
+        return _pack(out)
+
+    pending = None  # training metrics of the epoch whose validation is not yet scored
+    for epoch in range(1, max_epochs + 2):
+        train_now = epoch <= max_epochs and (best_loss is None or since_best < patience)
+        rows = run_epoch(epoch, state_blob(params, m, v, step), train_now)
+        val = [r for r in rows if r["kind"] == "validation"]
+        if pending is not None:
+            n_val = sum(r["n"] for r in val)
+            val_loss = sum(r["loss"] for r in val) / n_val if n_val else float("nan")
+            val_acc = sum(r["correct"] for r in val) / n_val if n_val else float("nan")
+            pending.update(val_loss=val_loss, val_accuracy=val_acc)
+            net.history.append(pending)
+            if best_loss is None or val_loss < best_loss:
+                best_loss, best_params, since_best = val_loss, {k: a.copy() for k, a in prev_params.items()}, 0
+            else:
+                since_best += 1
+            pending = None
+        if not train_now or (best_loss is not None and since_best >= patience):
+            break
+        trained = [r for r in rows if r["kind"] == "train"]
+        total = sum(r["n"] for r in trained)
+        states = [(_unpack(r["weights"]), r["n"]) for r in trained]
+        avg = {
+            k: sum(st[k] * n for st, n in states) / total
+            for k in states[0][0]
+            if k != "step"
+        }
+        params = {k[2:]: a for k, a in avg.items() if k.startswith("p:")}
+        m = {k[2:]: a for k, a in avg.items() if k.startswith("m:")}
+        v = {k[2:]: a for k, a in avg.items() if k.startswith("v:")}
+        step = max(int(st["step"][0]) for st, _ in states)
+        prev_params = {k: a.copy() for k, a in params.items()}
+        pending = {
+            "epoch": epoch,
+            "train_loss": sum(r["loss"] for r in trained) / total,
+            "train_accuracy": sum(r["correct"] for r in trained) / total,
+        }
+    data.unpersist()
+    net.params = best_params if best_params is not None else params
+    return net
