@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators.daily import account_profiles, enrich_trades
+from moodlens.operators.density import dbscan
 from moodlens.operators.regimes import box_stats
 from moodlens.operators.segments import (
     Z_COLUMNS,
@@ -24,8 +25,11 @@ from moodlens.operators.segments import (
     standardized_accounts,
 )
 from moodlens.plans import inputs
+from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, fresh_folder
 
 K = 4
+DBSCAN_EPS = 0.5
+DBSCAN_MIN_POINTS = 5
 
 
 @dataclass
@@ -34,6 +38,7 @@ class Segmentation:
     points: DataFrame  # account, z-scores, cluster, distance
     centres: list[list[float]]
     cost: float
+    density: DataFrame | None = None  # account, is_core, cluster
 
 
 _SEGMENTED: dict[tuple[str, str], Segmentation] = {}
@@ -98,3 +103,44 @@ def cluster_pnl_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster", F.col("cluster").cast("int")
     )
     return box_stats(clustered, "cluster", "avg_pnl")
+
+
+def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg = segmentation(spark, data_dir)
+    if seg.density is None:
+        seg.density = dbscan(
+            seg.points.select("account", *Z_COLUMNS),
+            Z_COLUMNS,
+            eps=DBSCAN_EPS,
+            min_points=DBSCAN_MIN_POINTS,
+        ).checkpoint()
+    return seg.density
+
+
+def dbscan_account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters (radius 0.5, five neighbours) of the scaled profiles; noise is -1."""
+    return density_segments(spark, data_dir).select("account", "is_core", "cluster")
+
+
+def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active account: k-means and density cluster, persona and performance.
+
+    Writes the segment table and the k-means silhouette report under a fresh
+    folder and returns the segment table read back.
+    """
+    seg = segmentation(spark, data_dir)
+    personas = personas_op(_clustered_profiles(seg)).select(
+        F.col("cluster").alias("cluster_kmeans"), "persona", "performance"
+    )
+    table = (
+        seg.points.select("account", F.col("cluster").cast("int").alias("cluster_kmeans"))
+        .join(density_segments(spark, data_dir).select("account", F.col("cluster").alias("cluster_dbscan")), "account")
+        .join(bounded_broadcast(personas, MAX_DAY_ROWS), "cluster_kmeans")
+        .select("account", "cluster_kmeans", "cluster_dbscan", "persona", "performance")
+    )
+    folder = fresh_folder(spark, "trader-segments")
+    table.write.mode("overwrite").parquet(f"{folder}/segments")
+    silhouette(seg.points.select("account", "cluster", *Z_COLUMNS)).select(
+        F.lit(K).alias("k"), "accounts", "silhouette"
+    ).write.mode("overwrite").parquet(f"{folder}/silhouette")
+    return spark.read.parquet(f"{folder}/segments")
