@@ -260,3 +260,17 @@ def test_sequence_network_learns_a_planted_signal(spark):
     neg = scored[scored.label == 0].probability.to_numpy()
     auc = (pos[:, None] > neg[None]).mean() + 0.5 * (pos[:, None] == neg[None]).mean()
     assert auc > 0.7
+
+
+def test_newton_boosting_same_trees_on_one_or_two_shards(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(120, 2))
+    y = (x[:, 0] - x[:, 1] > 0).astype(float)
+    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "label": y}))
+    one = NewtonBoostedTrees(rounds=2, max_depth=2).fit(df, ["a", "b"], shards=1)
+    two = NewtonBoostedTrees(rounds=2, max_depth=2).fit(df, ["a", "b"], shards=2)
+    for t1, t2 in zip(one.trees, two.trees):
+        assert {k: (s.feature, s.threshold) for k, s in t1.splits.items()} == {
+            k: (s.feature, s.threshold) for k, s in t2.splits.items()
+        }
+        assert all(math.isclose(t1.leaves[k], t2.leaves[k], rel_tol=1e-9) for k in t1.leaves)
