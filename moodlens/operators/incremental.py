@@ -8,11 +8,13 @@ broadcast list of days), and the new rows are appended to those partitions
 alone.  Merging the same export twice adds nothing, and the order of merges does
 not matter.
 
-The daily table (also partitioned by day) is refreshed by recomputing the
-touched days from the merged trade table and overwriting just those partitions.
-The day-feature table depends on earlier rows through its moving windows, so it
-is rewritten from the earliest touched day onward, reading only the 29 joined
-rows before that day as window context.
+The daily and day-feature tables are partitioned by month (a day partition
+would hold one small row).  The daily table is refreshed by recomputing only the
+touched days from the merged trade table; the other days of the touched months
+are carried over unchanged and only those months are overwritten.  The
+day-feature table depends on earlier rows through its moving windows, so it is
+rewritten from the earliest touched day onward, reading only the 29 joined rows
+before that day as window context.
 
 Every table written here is first cut from its lineage with ``checkpoint()``,
 so a job never overwrites files it is still reading.
@@ -31,6 +33,11 @@ from moodlens.sources.fills import TRADE_COLUMNS, keyed_trades, quarantine
 
 # Rows before the first rewritten day that the longest window (30 rows) needs.
 WINDOW_CONTEXT_ROWS = 29
+MONTH = "month"
+
+
+def _month(col: str = "date"):
+    return F.date_format(F.col(col), "yyyy-MM")
 
 
 @dataclass
@@ -72,13 +79,23 @@ def merge_fill_export(
 def refresh_daily_table(
     spark: SparkSession, table_path: str, touched_dates: DataFrame, daily_path: str
 ) -> None:
-    """Recompute the daily metrics of the touched days and overwrite only those days."""
-    days = bounded_broadcast(touched_dates.select("date"), MAX_DAY_ROWS)
+    """Recompute the touched days' metrics; overwrite only the months holding them."""
+    days = bounded_broadcast(touched_dates.select("date").distinct(), MAX_DAY_ROWS)
     trades = spark.read.parquet(table_path).join(days, "date")
-    fresh = daily_metrics(trades).select(*DAILY_COLUMNS).checkpoint()
+    fresh = daily_metrics(trades).select(*DAILY_COLUMNS).withColumn(MONTH, _month())
+    if path_exists(spark, daily_path):
+        months = bounded_broadcast(days.select(_month().alias(MONTH)).distinct(), MAX_DAY_ROWS)
+        kept = (
+            spark.read.parquet(daily_path)
+            .join(months, MONTH)
+            .join(days, "date", "left_anti")
+            .select(*DAILY_COLUMNS, MONTH)
+        )
+        fresh = kept.unionByName(fresh)
+    fresh = fresh.checkpoint()
     if fresh.isEmpty():
         return
-    _dynamic_overwrite(fresh, daily_path, "date")
+    _dynamic_overwrite(fresh, daily_path, MONTH)
 
 
 def refresh_day_table(
@@ -101,13 +118,23 @@ def refresh_day_table(
     feats = day_features(joined).select(*DAY_FEATURE_COLUMNS)
     if since is not None:
         feats = feats.where(F.col("date") >= F.lit(since))
+    feats = feats.withColumn(MONTH, _month())
+    rewrite_all = since is None or not path_exists(spark, day_path)
+    if not rewrite_all:
+        first_month = since.strftime("%Y-%m")
+        kept = (
+            spark.read.parquet(day_path)
+            .where((F.col(MONTH) == first_month) & (F.col("date") < F.lit(since)))
+            .select(*DAY_FEATURE_COLUMNS, MONTH)
+        )
+        feats = kept.unionByName(feats)
     fresh = feats.checkpoint()
     if fresh.isEmpty():
         return
-    if since is None or not path_exists(spark, day_path):
-        fresh.write.mode("overwrite").partitionBy("date").parquet(day_path)
+    if rewrite_all:
+        fresh.write.mode("overwrite").partitionBy(MONTH).parquet(day_path)
     else:
-        _dynamic_overwrite(fresh, day_path, "date")
+        _dynamic_overwrite(fresh, day_path, MONTH)
 
 
 def earliest_date(dates: DataFrame):
