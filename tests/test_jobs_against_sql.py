@@ -49,6 +49,10 @@ JOBS = [
     (regimes.pnl_trend_by_regime, regimes.PNL_TREND_BY_REGIME_SQL),
     (regimes.fear_greed_ttest, regimes.FEAR_GREED_TTEST_SQL),
     (strategies.strategy_signals, strategies.STRATEGY_SIGNALS_SQL),
+    (strategies.strategy_equity_curve, strategies.STRATEGY_EQUITY_CURVE_SQL),
+    (strategies.strategy_trade_ledger, strategies.STRATEGY_TRADE_LEDGER_SQL),
+    (strategies.strategy_backtest_summary, strategies.STRATEGY_BACKTEST_SUMMARY_SQL),
+    (strategies.account_strategy_backtest, strategies.ACCOUNT_STRATEGY_BACKTEST_SQL),
     (evaluation.baseline_predictions, evaluation.BASELINE_PREDICTIONS_SQL),
     (evaluation.confusion_matrices, evaluation.CONFUSION_MATRICES_SQL),
     (evaluation.classification_metrics, evaluation.CLASSIFICATION_METRICS_SQL),
