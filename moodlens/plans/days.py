@@ -260,3 +260,22 @@ EXTREME_REGIME_DAYS_SQL = with_ctes(
 SELECT date, classification, total_pnl FROM days
 WHERE classification IN ('Extreme Fear', 'Extreme Greed')""",
 )
+
+ACCOUNT_DAY_SEQUENCES_SQL = with_ctes(
+    TRADES_CTE_SQL,
+    INDEX_CTE_SQL,
+    ACCOUNT_DAY_CTE_SQL,
+    """
+numbered AS (
+    SELECT account, date, profitable_day AS label,
+           row_number() OVER (PARTITION BY account ORDER BY date) AS rn,
+           [coalesce(CAST(value AS DOUBLE), 0), coalesce(CAST(num_trades AS DOUBLE), 0),
+            coalesce(total_volume, 0), coalesce(buy_percentage, 0), coalesce(sentiment_ma_7, 0)] AS f
+    FROM acct_days
+)""",
+    select="""
+SELECT a.account, a.date, a.label, list(b.f ORDER BY b.rn) AS features
+FROM numbered a JOIN numbered b ON a.account = b.account AND b.rn BETWEEN a.rn - 10 AND a.rn - 1
+WHERE a.rn > 10
+GROUP BY a.account, a.date, a.label""",
+)

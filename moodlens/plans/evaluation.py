@@ -272,3 +272,41 @@ SELECT scenario_id, score,
        CAST(score >= 75 AS INTEGER) AS is_extreme_greed
 FROM s
 """
+
+_SPLIT = """
+counts AS (SELECT profitable_day AS label, count(*) AS nc FROM days GROUP BY 1),
+quota_base AS (
+    SELECT label, nc, sum(nc) OVER () AS n,
+           CAST(ceil(0.2 * sum(nc) OVER ()) AS BIGINT) AS t
+    FROM counts
+),
+quota_rem AS (
+    SELECT label, (t * nc) // n AS base, (t * nc) % n AS rem, t FROM quota_base
+),
+quotas AS (
+    SELECT label,
+           base + CASE WHEN row_number() OVER (ORDER BY rem DESC, label)
+                           <= t - sum(base) OVER () THEN 1 ELSE 0 END AS quota
+    FROM quota_rem
+),
+ranked AS (
+    SELECT d.date, d.profitable_day AS label,
+           row_number() OVER (PARTITION BY d.profitable_day
+                              ORDER BY md5('42:' || CAST(d.date AS VARCHAR)), d.date) AS pos
+    FROM days d
+),
+split AS (
+    SELECT r.date, r.label, CASE WHEN r.pos <= q.quota THEN 'test' ELSE 'train' END AS split
+    FROM ranked r JOIN quotas q USING (label)
+)"""
+
+STRATIFIED_DAY_SPLIT_SQL = with_ctes(*DAYS_SQL_PREFIX, _SPLIT, select="SELECT * FROM split")
+
+SPLIT_CLASS_BALANCE_SQL = with_ctes(
+    *DAYS_SQL_PREFIX,
+    _SPLIT,
+    select="""
+SELECT split, label, CASE WHEN label = 0 THEN 'Unprofitable' ELSE 'Profitable' END AS class_name,
+       CAST(count(*) AS BIGINT) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM split GROUP BY split, label""",
+)

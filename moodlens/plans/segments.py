@@ -24,6 +24,7 @@ from moodlens.operators.segments import (
     silhouette,
     standardized_accounts,
 )
+from moodlens.plans import days as days_sql
 from moodlens.plans import inputs
 from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, fresh_folder
 
@@ -144,3 +145,23 @@ def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(K).alias("k"), "accounts", "silhouette"
     ).write.mode("overwrite").parquet(f"{folder}/silhouette")
     return spark.read.parquet(f"{folder}/segments")
+
+
+_Z_FEATURES = ["total_pnl", "avg_pnl", "num_trades", "total_volume", "avg_trade_size", "buy_percentage"]
+
+
+def _z(col: str) -> str:
+    return (
+        f"(coalesce(CAST({col} AS DOUBLE), 0) - avg(coalesce(CAST({col} AS DOUBLE), 0)) OVER ()) / "
+        f"CASE WHEN stddev_pop(coalesce(CAST({col} AS DOUBLE), 0)) OVER () > 0 "
+        f"THEN stddev_pop(coalesce(CAST({col} AS DOUBLE), 0)) OVER () ELSE 1 END AS z_{col}"
+    )
+
+
+STANDARDIZED_ACCOUNT_FEATURES_SQL = (
+    "WITH profiles AS (\n"
+    + days_sql.ACCOUNT_PROFILES_SQL.strip()
+    + "\n)\nSELECT account, "
+    + ", ".join(_z(c) for c in _Z_FEATURES)
+    + " FROM profiles\n"
+)

@@ -11,7 +11,7 @@ import os
 import pytest
 
 import oracle
-from moodlens.plans import days, evaluation, ingest, regimes, strategies
+from moodlens.plans import days, evaluation, ingest, regimes, segments, strategies
 
 JOBS = [
     (ingest.load_sentiment_index, ingest.LOAD_SENTIMENT_INDEX_SQL),
@@ -62,6 +62,10 @@ JOBS = [
     (evaluation.baseline_leaderboard, evaluation.BASELINE_LEADERBOARD_SQL),
     (evaluation.best_model_per_metric, evaluation.BEST_MODEL_PER_METRIC_SQL),
     (evaluation.day_sequences, evaluation.DAY_SEQUENCES_SQL),
+    (evaluation.stratified_day_split, evaluation.STRATIFIED_DAY_SPLIT_SQL),
+    (evaluation.split_class_balance, evaluation.SPLIT_CLASS_BALANCE_SQL),
+    (days.account_day_sequences, days.ACCOUNT_DAY_SEQUENCES_SQL),
+    (segments.standardized_account_features, segments.STANDARDIZED_ACCOUNT_FEATURES_SQL),
     (evaluation.sequence_split, evaluation.SEQUENCE_SPLIT_SQL),
     (evaluation.scenario_regime_flags, evaluation.SCENARIO_REGIME_FLAGS_SQL),
 ]
