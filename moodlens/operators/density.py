@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.session import ship_package
+from moodlens.session import checkpoint_root, ship_package
 
 DEFAULT_BLOCK = 2048
 MAX_ROUNDS = 1000
@@ -226,6 +226,7 @@ def dbscan(
     if eps <= 0 or min_points < 1:
         raise ValueError("eps must be positive and min_points at least 1")
     ship_package(points.sparkSession)
+    checkpoint_root(points.sparkSession)
     base = (
         points.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
         .withColumn("id", F.monotonically_increasing_id())

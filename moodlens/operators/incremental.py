@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators.daily import DAILY_COLUMNS, DAY_FEATURE_COLUMNS, daily_metrics, day_features
-from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, path_exists
+from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, checkpoint_root, path_exists
 from moodlens.sources.fills import TRADE_COLUMNS, keyed_trades, quarantine
 
 # Rows before the first rewritten day that the longest window (30 rows) needs.
@@ -59,6 +59,7 @@ def merge_fill_export(
     spark: SparkSession, table_path: str, new_raw: DataFrame, quarantine_path: str | None = None
 ) -> MergeResult:
     """Append the fills of ``new_raw`` not yet in the trade table at ``table_path``."""
+    checkpoint_root(spark)
     keyed = keyed_trades(new_raw)
     if path_exists(spark, table_path):
         days = bounded_broadcast(keyed.select("date").distinct(), MAX_DAY_ROWS)

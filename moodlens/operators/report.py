@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.rounding import round_half_even
+from moodlens.session import checkpoint_root
 
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -49,6 +50,7 @@ def export_tables(
     The manifest has one row per table: ``table_name``, ``row_count`` and
     ``path``.  A table that does not read back equal raises ``ValueError``.
     """
+    checkpoint_root(spark)
     folder = f"{root.rstrip('/')}/{run_time.strftime(RUN_STAMP_FORMAT)}"
     rows = []
     for name, df in tables.items():

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.rounding import round_half_even
 from moodlens.operators.prepare import ACCOUNT_FEATURES, Scaler, feature_matrix
-from moodlens.session import ship_package
+from moodlens.session import checkpoint_root, ship_package
 
 Z_COLUMNS = [f"z_{c}" for c in ACCOUNT_FEATURES]
 SILHOUETTE_BLOCK = 2048
@@ -77,6 +77,7 @@ def kmeans_segments(
     """
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
+    checkpoint_root(points.sparkSession)
     data = VectorAssembler(inputCols=cols, outputCol="_v").transform(points).checkpoint()
     best_model, best_cost = None, None
     for s in range(seed, seed + n_init):

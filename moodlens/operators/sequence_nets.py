@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.session import ship_package
+from moodlens.session import checkpoint_root, ship_package
 
 HIDDEN = (64, 32)
 DENSE = 16
@@ -317,6 +317,7 @@ def train_network(
     """Fit one network on samples with ``split`` in train/validation (see module doc)."""
     spark = samples.sparkSession
     ship_package(spark)
+    checkpoint_root(spark)
     fit_rows = samples.where(F.col("split").isin("train", "validation")).select(
         "date", "label", "features", "split"
     )

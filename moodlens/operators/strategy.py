@@ -105,7 +105,7 @@ def strategy_detail(
 
     Columns: keys, ``strategy``, ``date``, ``sentiment``, ``position``,
     ``portfolio_value``, ``drawdown``, ``action`` ('BUY', 'SELL' or null),
-    ``trade_value``, ``trade_pnl``, ``day_return`` (relative change from the
+    ``trade_pnl``, ``day_return`` (relative change from the
     previous row's value) and ``ruined`` (an exit on or before this day left
     the capital at or below zero).
     """

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators.daily import sentiment_days
+from moodlens.session import checkpoint_root
 from moodlens.sources.fills import clean_trades, read_fills
 from moodlens.sources.sentiment import clean_sentiment_index, read_sentiment_raw
 
@@ -24,14 +25,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return read_fills(spark, table_path(data_dir, FILLS_TABLE))
 
 
 def raw_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return read_sentiment_raw(spark, table_path(data_dir, SENTIMENT_TABLE))
 
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return spark.read.parquet(table_path(data_dir, SCENARIOS_TABLE))
 
 

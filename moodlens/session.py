@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering a private one if unset."""
+    """The session's checkpoint folder.
+
+    Read from the session.  Only a local session without one gets a private
+    folder; on a cluster a missing ``spark.checkpoint.dir`` is an error, since a
+    machine-local folder would not be shared by the executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="moodlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodlens.operators.daily import ENRICHED_COLUMNS
 from moodlens.operators.incremental import refresh_daily_table
-from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, path_exists
+from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, checkpoint_root, path_exists
 from moodlens.sources.fills import TRADE_COLUMNS, keyed_trades, quarantine
 
 # Accounts are spread over this many partitions of the account table, so an
@@ -45,6 +45,7 @@ class FillStream:
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
+        checkpoint_root(spark)
         root = state_dir.rstrip("/")
         self.trades = f"{root}/trades"
         self.quarantine = f"{root}/quarantine"
@@ -118,10 +119,10 @@ def _raise_if_failed(query: StreamingQuery) -> None:
 
 
 def daily_metrics_stream(spark: SparkSession, source_dir: str, schema, state_dir: str, **run) -> str:
-    """Keep a day-partitioned daily metrics table current; returns its path.
+    """Keep the daily metrics table current; returns its path.
 
     The days that received new fills are recomputed from the trade table and
-    overwritten in place; other days keep their rows.
+    their months overwritten in place; other days keep their rows.
     """
     fs = FillStream(spark, state_dir)
 
