@@ -452,3 +452,30 @@ def regime_ttest(
         p.alias("p_value"),
         (p < alpha).alias("significant"),
     )
+
+
+def instrument_regime_performance(trades: DataFrame, index: DataFrame) -> DataFrame:
+    """Per traded instrument and band: fills, profit, fill win rate and volume share.
+
+    ``win_rate`` is the percent of the fills with a PnL record whose PnL is
+    positive; ``volume_share`` is the instrument's share of the band's volume.
+    Trades on days without an index row are left out.
+    """
+    from moodlens.operators.daily import exact_sum
+    from moodlens.session import MAX_DAY_ROWS
+
+    idx = bounded_broadcast(index.select("date", "classification"), MAX_DAY_ROWS)
+    per = (
+        trades.join(idx, "date")
+        .where(F.col("coin").isNotNull() & F.col("classification").isNotNull())
+        .groupBy("coin", "classification")
+        .agg(
+            F.count(F.lit(1)).alias("fills"),
+            exact_sum("closed_pnl").alias("total_pnl"),
+            F.avg("closed_pnl").alias("avg_pnl"),
+            (F.avg((F.col("closed_pnl") > 0).cast("int")) * 100.0).alias("win_rate"),
+            F.coalesce(F.sum("size_usd"), F.lit(0.0)).alias("total_volume"),
+        )
+    )
+    band_volume = F.sum("total_volume").over(Window.partitionBy("classification"))
+    return per.withColumn("volume_share", F.try_divide(F.col("total_volume"), band_volume))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators import regimes as ops
 from moodlens.plans import inputs
-from moodlens.plans.inputs import DAYS_SQL_PREFIX, with_ctes
+from moodlens.plans.inputs import DAYS_SQL_PREFIX, INDEX_CTE_SQL, TRADES_CTE_SQL, with_ctes
 
 
 def regime_pnl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,3 +274,25 @@ t AS (
 SELECT CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, t_stat, CAST(df AS BIGINT) AS df
 FROM t""",
 )
+
+
+def instrument_regime_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and sentiment band: fills, profit, fill win rate, volume share."""
+    return ops.instrument_regime_performance(inputs.trades(spark, data_dir), inputs.index(spark, data_dir))
+
+
+INSTRUMENT_REGIME_PERFORMANCE_SQL = with_ctes(
+    TRADES_CTE_SQL,
+    INDEX_CTE_SQL,
+    select="""
+SELECT coin, classification, CAST(count(*) AS BIGINT) AS fills,
+       coalesce(CAST(sum(CAST(closed_pnl AS DECIMAL(28,8))) AS DOUBLE), 0) AS total_pnl,
+       avg(closed_pnl) AS avg_pnl,
+       avg(CAST(closed_pnl > 0 AS INTEGER)) * 100 AS win_rate,
+       coalesce(sum(size_usd), 0) AS total_volume,
+       coalesce(sum(size_usd), 0) / sum(coalesce(sum(size_usd), 0)) OVER (PARTITION BY classification)
+           AS volume_share
+FROM trades JOIN idx USING (date)
+WHERE coin IS NOT NULL AND classification IS NOT NULL
+GROUP BY coin, classification""",
+)

@@ -48,6 +48,7 @@ JOBS = [
     (regimes.sentiment_correlations, regimes.SENTIMENT_CORRELATIONS_SQL),
     (regimes.pnl_trend_by_regime, regimes.PNL_TREND_BY_REGIME_SQL),
     (regimes.fear_greed_ttest, regimes.FEAR_GREED_TTEST_SQL),
+    (regimes.instrument_regime_performance, regimes.INSTRUMENT_REGIME_PERFORMANCE_SQL),
     (strategies.strategy_signals, strategies.STRATEGY_SIGNALS_SQL),
     (strategies.strategy_equity_curve, strategies.STRATEGY_EQUITY_CURVE_SQL),
     (strategies.strategy_trade_ledger, strategies.STRATEGY_TRADE_LEDGER_SQL),
