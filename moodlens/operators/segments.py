@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.rounding import round_half_even
 from moodlens.operators.prepare import ACCOUNT_FEATURES, Scaler, feature_matrix
+from moodlens.operators.quantiles import exact_median
 from moodlens.session import checkpoint_root, ship_package
 
 Z_COLUMNS = [f"z_{c}" for c in ACCOUNT_FEATURES]
@@ -256,7 +257,7 @@ def segment_summary(accounts: DataFrame) -> DataFrame:
 
 def segment_personas(accounts: DataFrame) -> DataFrame:
     """Per cluster: persona by mean volume against the median account, and performance."""
-    median_volume = accounts.agg(F.median("total_volume")).first()[0]
+    median_volume = exact_median(accounts, "total_volume")
     agg = accounts.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.avg("total_pnl").alias("avg_total_pnl"),

@@ -250,3 +250,18 @@ def test_pnl_by_regime_rounds_share_first(spark):
     )
     r = regimes.pnl_by_regime(days).first()
     assert r["win_rate"] == 67.0 and r["median_pnl"] == 1.0 and r["days"] == 3
+
+
+def test_exact_quantile_matches_numpy_with_ties(spark):
+    import numpy as np
+
+    from moodlens.operators.quantiles import exact_median, exact_quantile
+
+    rng = np.random.default_rng(8)
+    values = np.concatenate([rng.normal(0, 1, 3001), np.full(1500, 0.25), [None] * 5])
+    df = spark.createDataFrame([(float(v) if v is not None else None,) for v in values], "x double")
+    clean = np.array([v for v in values if v is not None], dtype=float)
+    for p in (0.0, 0.25, 0.5, 0.9, 1.0):
+        assert math.isclose(exact_quantile(df, "x", p, accuracy=100), float(np.quantile(clean, p)), rel_tol=1e-12)
+    even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
+    assert exact_median(even, "x") == 2.5
