@@ -32,30 +32,37 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stand-in model: true/false negatives and positives against the day labels."""
     return ev.confusion(_baseline(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stand-in model: accuracy and precision, recall and F1 of profitable days (0 when undefined)."""
     return ev.classification_metrics(_baseline(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stand-in model: exact ROC AUC, ties counting one half; null with one class."""
     return ev.roc_auc(_baseline(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stand-in model: one ROC point per distinct score, from (+Infinity, 0, 0)."""
     return ev.roc_curve(_baseline(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stand-in model: both classes, accuracy, macro and weighted averages."""
     return ev.classification_report(_baseline(spark, data_dir))
 
 
 def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five metrics per stand-in model, rounded half to even at four decimals."""
     return ev.leaderboard(_baseline(spark, data_dir))
 
 
 def best_model_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leaderboard metric, every model with its highest value."""
     return ev.best_per_metric(ev.leaderboard(_baseline(spark, data_dir)))
 
 
@@ -66,6 +73,7 @@ def stratified_day_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and class shares in the train and test parts of the stratified split."""
     return class_balance(stratified_day_split(spark, data_dir))
 
 

@@ -21,20 +21,24 @@ SCENARIOS_TABLE = "scenarios"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def raw_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill export as delivered."""
     checkpoint_root(spark)
     return read_fills(spark, table_path(data_dir, FILLS_TABLE))
 
 
 def raw_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published index rows with their file positions."""
     checkpoint_root(spark)
     return read_sentiment_raw(spark, table_path(data_dir, SENTIMENT_TABLE))
 
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The what-if scenarios to score."""
     checkpoint_root(spark)
     return spark.read.parquet(table_path(data_dir, SCENARIOS_TABLE))
 

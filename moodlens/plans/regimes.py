@@ -15,62 +15,77 @@ def regime_pnl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_rate_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: joined days and the percent of them that were profitable."""
     return ops.win_rate_by_regime(inputs.days(spark, data_dir))
 
 
 def activity_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: mean daily trade count and mean daily volume."""
     return ops.activity_by_regime(inputs.days(spark, data_dir))
 
 
 def buy_pressure_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: unweighted mean daily buy percentage, highest first, with its rank."""
     return ops.buy_pressure(inputs.days(spark, data_dir))
 
 
 def overall_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profitable days, all joined days and their percentage."""
     return ops.overall_win_rate(inputs.days(spark, data_dir))
 
 
 def market_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean index score over the joined days and its analysis band."""
     return ops.market_mood(inputs.days(spark, data_dir))
 
 
 def regime_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and worst band by mean daily PnL, and the band with the best win rate."""
     return ops.regime_extremes(inputs.days(spark, data_dir))
 
 
 def recommended_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The band with the highest mean daily PnL (ties to the first name)."""
     return ops.recommended_regime(inputs.days(spark, data_dir))
 
 
 def report_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's six findings: extremes, win rates, mood and score-PnL correlation."""
     return ops.insights(inputs.days(spark, data_dir))
 
 
 def regime_pnl_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: box-plot statistics of daily total PnL."""
     return ops.box_stats(inputs.days(spark, data_dir), "classification", "total_pnl")
 
 
 def regime_volume_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: box-plot statistics of daily total volume."""
     return ops.box_stats(inputs.days(spark, data_dir), "classification", "total_volume")
 
 
 def regime_volume_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: Gaussian kernel density of daily volume on a 50-point grid."""
     return ops.density_by_group(inputs.days(spark, data_dir), "classification", "total_volume", 50)
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of nine day measures."""
     return ops.correlation_matrix(inputs.days(spark, data_dir))
 
 
 def sentiment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the index score with daily PnL, trade count and volume."""
     return ops.sentiment_correlations(inputs.days(spark, data_dir))
 
 
 def pnl_trend_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: least-squares line of daily PnL on the index score."""
     return ops.trend_by_regime(inputs.days(spark, data_dir))
 
 
 def fear_greed_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled two-sample t-test of daily PnL, Extreme Fear against Extreme Greed days."""
     return ops.regime_ttest(inputs.days(spark, data_dir))
 
 

@@ -51,6 +51,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
+    """The k-means segmentation of this folder's active accounts, computed once per application."""
     key = (spark.sparkContext.applicationId, data_dir)
     seg = _SEGMENTED.get(key)
     if seg is None:
@@ -91,10 +92,12 @@ def approx_segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per k-means segment: accounts, mean and total profit and activity, volume and buying."""
     return summary_op(_clustered_profiles(segmentation(spark, data_dir)))
 
 
 def segment_personas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per k-means segment: persona by volume against the median account, and performance."""
     return personas_op(_clustered_profiles(segmentation(spark, data_dir)))
 
 
@@ -107,6 +110,7 @@ def cluster_pnl_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of the scaled profiles, computed once per application."""
     seg = segmentation(spark, data_dir)
     if seg.density is None:
         seg.density = dbscan(
