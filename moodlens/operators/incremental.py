@@ -36,7 +36,8 @@ WINDOW_CONTEXT_ROWS = 29
 MONTH = "month"
 
 
-def _month(col: str = "date"):
+def month_of(col: str = "date"):
+    """The ``yyyy-MM`` month of a date column, the partition key of the monthly tables."""
     return F.date_format(F.col(col), "yyyy-MM")
 
 
@@ -82,10 +83,15 @@ def refresh_daily_table(
 ) -> None:
     """Recompute the touched days' metrics; overwrite only the months holding them."""
     days = bounded_broadcast(touched_dates.select("date").distinct(), MAX_DAY_ROWS)
-    trades = spark.read.parquet(table_path).join(days, "date")
-    fresh = daily_metrics(trades).select(*DAILY_COLUMNS).withColumn(MONTH, _month())
+    trades = spark.read.parquet(table_path)
+    if MONTH in trades.columns:
+        # A month-partitioned trade table is pruned to the touched months first.
+        months = bounded_broadcast(days.select(month_of().alias(MONTH)).distinct(), MAX_DAY_ROWS)
+        trades = trades.join(months, MONTH)
+    trades = trades.join(days, "date")
+    fresh = daily_metrics(trades).select(*DAILY_COLUMNS).withColumn(MONTH, month_of())
     if path_exists(spark, daily_path):
-        months = bounded_broadcast(days.select(_month().alias(MONTH)).distinct(), MAX_DAY_ROWS)
+        months = bounded_broadcast(days.select(month_of().alias(MONTH)).distinct(), MAX_DAY_ROWS)
         kept = (
             spark.read.parquet(daily_path)
             .join(months, MONTH)
@@ -119,7 +125,7 @@ def refresh_day_table(
     feats = day_features(joined).select(*DAY_FEATURE_COLUMNS)
     if since is not None:
         feats = feats.where(F.col("date") >= F.lit(since))
-    feats = feats.withColumn(MONTH, _month())
+    feats = feats.withColumn(MONTH, month_of())
     rewrite_all = since is None or not path_exists(spark, day_path)
     if not rewrite_all:
         first_month = since.strftime("%Y-%m")

@@ -8,7 +8,8 @@ bounds each micro-batch) and handles each micro-batch in ``foreachBatch``:
    folder named by the batch id, so a replayed batch overwrites its own output;
 2. valid rows are fingerprinted (``fill_key``); the fills whose (day, key) no
    earlier batch has loaded are the batch's *new* fills.  They are appended to
-   the day-partitioned trade table, tagged with the batch id;
+   the month-partitioned trade table, tagged with the batch id (a batch touches
+   few months, so it writes few files, and reads prune to the touched months);
 3. the job's own table is brought up to date from the new fills.
 
 Progress lives in the query's checkpoint folder, so a stopped job resumes from
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlens.operators.daily import ENRICHED_COLUMNS
-from moodlens.operators.incremental import refresh_daily_table
+from moodlens.operators.incremental import MONTH, month_of, refresh_daily_table
 from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, checkpoint_root, path_exists
 from moodlens.sources.fills import TRADE_COLUMNS, keyed_trades, quarantine
 
@@ -52,12 +53,12 @@ class FillStream:
         self.output = f"{root}/output"
         self.progress = f"{root}/progress"
 
-    def _has_batch(self, path: str, batch_id: int, days: DataFrame | None = None) -> bool:
+    def _has_batch(self, path: str, batch_id: int, months: DataFrame | None = None) -> bool:
         if not path_exists(self.spark, path):
             return False
         table = self.spark.read.parquet(path)
-        if days is not None:
-            table = table.join(days, "date")
+        if months is not None:
+            table = table.join(months, MONTH)
         return not table.where(F.col("batch") == batch_id).isEmpty()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -65,19 +66,23 @@ class FillStream:
         spark = self.spark
         raw = batch.checkpoint()
         quarantine(raw).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        keyed = keyed_trades(raw).dropDuplicates(["date", "fill_key"])
-        days = bounded_broadcast(keyed.select("date").distinct(), MAX_DAY_ROWS)
+        keyed = keyed_trades(raw).dropDuplicates(["date", "fill_key"]).withColumn(MONTH, month_of("date"))
+        months = bounded_broadcast(keyed.select(MONTH).distinct(), MAX_DAY_ROWS)
         if path_exists(spark, self.trades):
             earlier = (
                 spark.read.parquet(self.trades)
-                .join(days, "date")
+                .join(months, MONTH)
                 .where(F.col("batch") < batch_id)
                 .select("date", "fill_key")
             )
             keyed = keyed.join(earlier, ["date", "fill_key"], "left_anti")
-        added = keyed.select("fill_key", *TRADE_COLUMNS).withColumn("batch", F.lit(batch_id)).checkpoint()
-        if not self._has_batch(self.trades, batch_id, days):
-            added.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(self.trades)
+        added = (
+            keyed.select("fill_key", *TRADE_COLUMNS, MONTH)
+            .withColumn("batch", F.lit(batch_id))
+            .checkpoint()
+        )
+        if not self._has_batch(self.trades, batch_id, months):
+            added.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.trades)
         return added
 
     def run(
@@ -210,8 +215,8 @@ def enriched_trades_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = fs.absorb(batch, batch_id)
-        days = bounded_broadcast(added.select("date").distinct(), MAX_DAY_ROWS)
-        if fs._has_batch(fs.output, batch_id, days):
+        months = bounded_broadcast(added.select(MONTH).distinct(), MAX_DAY_ROWS)
+        if fs._has_batch(fs.output, batch_id, months):
             return
         out = added.join(idx, "date", "left").select(
             "account",
@@ -224,8 +229,9 @@ def enriched_trades_stream(
             "value",
             "classification",
             "batch",
+            MONTH,
         )
-        out.write.mode("append").partitionBy("date").parquet(fs.output)
+        out.write.mode("append").partitionBy(MONTH).parquet(fs.output)
 
     fs.run(source_dir, schema, handle, **run)
     return fs.output
