@@ -81,3 +81,12 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     cols = list(expected.columns)
     assert set(cols) <= set(actual.columns)
     oracle.assert_same_rows(actual[cols], expected, cols)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_sql_checked_jobs_run_without_python(spark, data_root, job, sql):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES), plan[:2000]
