@@ -265,3 +265,27 @@ def test_exact_quantile_matches_numpy_with_ties(spark):
         assert math.isclose(exact_quantile(df, "x", p, accuracy=100), float(np.quantile(clean, p)), rel_tol=1e-12)
     even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     assert exact_median(even, "x") == 2.5
+
+
+def test_day_table_does_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from moodlens.plans import inputs
+
+    data_dir = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "19"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = inputs.days(spark, data_dir).orderBy("date").collect()
+            results.append(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    a, b = results
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        assert ra["date"] == rb["date"] and ra["profitable_day"] == rb["profitable_day"]
+        assert ra["total_pnl"] == rb["total_pnl"]
+        for k in ("avg_pnl", "std_pnl", "total_volume", "sentiment_ma_7", "pnl_ma_7"):
+            assert close(ra[k], rb[k], 1e-9), k
