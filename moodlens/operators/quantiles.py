@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Groups up to this size use Spark's exact percentile (bounded memory per group).
+SMALL_GROUP = 100_000
 # Distinct values allowed in a bracket before falling back to a wider search.
 MAX_BRACKET_VALUES = 1_000_000
 
@@ -62,3 +64,93 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_AC
 def exact_median(df: DataFrame, col: str, accuracy: int = DEFAULT_ACCURACY) -> float | None:
     """Median: the mean of the two middle values for an even count."""
     return exact_quantile(df, col, 0.5, accuracy)
+
+
+def exact_group_quantiles(
+    df: DataFrame, group: str, col: str, probs: list[float], accuracy: int = DEFAULT_ACCURACY
+) -> dict:
+    """Exact linear-interpolation quantiles of ``col`` per ``group``, as {group: (n, [q...])}.
+
+    Groups of at most ``SMALL_GROUP`` values use Spark's exact percentile in one
+    aggregation.  Larger groups are bracketed by a sketch (rank error at most
+    n / ``accuracy``), then one pass counts the values below each bracket and
+    gathers only the distinct values inside it, so no task or driver ever holds
+    a large group; a bracket that misses (it should not) falls back to the exact
+    percentile for that group alone.
+    """
+    vals = df.where(F.col(col).isNotNull() & F.col(group).isNotNull()).select(
+        F.col(group).alias("g"), F.col(col).cast("double").alias("v")
+    )
+    eps = 2.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
+    sizes = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()
+    gtype = vals.schema["g"].dataType.simpleString()
+    spark = df.sparkSession
+    out: dict = {}
+    small = [(r["g"],) for r in sizes if r["n"] <= SMALL_GROUP]
+    if small:
+        small_df = F.broadcast(spark.createDataFrame(small, f"g {gtype}"))
+        for r in (
+            vals.join(small_df, "g")
+            .groupBy("g")
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q"),
+            )
+            .collect()
+        ):
+            out[r["g"]] = (r["n"], [float(x) for x in r["q"]])
+    large = [(r["g"],) for r in sizes if r["n"] > SMALL_GROUP]
+    if not large:
+        return out
+    vals = vals.join(F.broadcast(spark.createDataFrame(large, f"g {gtype}")), "g")
+    stats = vals.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", edges, accuracy).alias("q"),
+    ).collect()
+    brackets = []
+    for r in stats:
+        q = dict(zip(edges, r["q"]))
+        for i, p in enumerate(probs):
+            lo = q[min(1.0, max(0.0, p - eps))]
+            hi = q[min(1.0, max(0.0, p + eps))]
+            brackets.append((r["g"], i, float(lo), float(hi)))
+    bdf = spark.createDataFrame(brackets, f"g {gtype}, i int, lo double, hi double")
+    joined = vals.join(F.broadcast(bdf), "g")
+    below = {
+        (r["g"], r["i"]): r["below"]
+        for r in joined.groupBy("g", "i").agg(F.count_if(F.col("v") < F.col("lo")).alias("below")).collect()
+    }
+    inside: dict = {}
+    for r in (
+        joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        .groupBy("g", "i", "v")
+        .count()
+        .collect()
+    ):
+        inside.setdefault((r["g"], r["i"]), []).append((r["v"], r["count"]))
+    for r in stats:
+        g, n = r["g"], r["n"]
+        qs = []
+        for i, p in enumerate(probs):
+            pos = p * (n - 1)
+            k_lo, k_hi = math.floor(pos), math.ceil(pos)
+            seen = below.get((g, i), 0)
+            values = sorted(inside.get((g, i), []))
+            total = sum(c for _, c in values)
+            if not (seen <= k_lo and k_hi < seen + total):
+                fallback = vals.where(F.col("g") == g).agg(F.percentile("v", F.lit(p))).first()[0]
+                qs.append(float(fallback))
+                continue
+
+            def at(rank: int, seen=seen, values=values) -> float:
+                for v, c in values:
+                    seen += c
+                    if rank < seen:
+                        return float(v)
+                raise AssertionError("rank outside the bracket")
+
+            a, b = at(k_lo), at(k_hi)
+            qs.append(a + (b - a) * (pos - k_lo))
+        out[g] = (n, qs)
+    return out

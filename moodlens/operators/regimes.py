@@ -252,21 +252,20 @@ def band_audit(index: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
     """Box-plot statistics of ``col`` per ``group``.
 
-    Quartiles are exact linear-interpolation percentiles (position p(n - 1));
-    whiskers are the most extreme values within 1.5 IQR of the quartiles and
-    ``outliers`` counts values beyond them.  Nulls are ignored.
+    Quartiles are exact linear-interpolation percentiles (position p(n - 1)),
+    computed without holding a large group in one task
+    (:func:`moodlens.operators.quantiles.exact_group_quantiles`); whiskers are
+    the most extreme values within 1.5 IQR of the quartiles and ``outliers``
+    counts values beyond them.  Nulls are ignored.
     """
+    from moodlens.operators.quantiles import exact_group_quantiles
+
     vals = df.where(F.col(col).isNotNull() & F.col(group).isNotNull()).select(group, col)
-    stats = vals.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    )
-    stats = stats.select(
-        group,
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
+    quartiles = exact_group_quantiles(vals, group, col, [0.25, 0.5, 0.75])
+    gtype = vals.schema[group].dataType.simpleString()
+    stats = df.sparkSession.createDataFrame(
+        [(g, n, q[0], q[1], q[2]) for g, (n, q) in quartiles.items()],
+        f"{group} {gtype}, n bigint, q1 double, median double, q3 double",
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = stats.select(
         group,

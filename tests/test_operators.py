@@ -289,3 +289,23 @@ def test_day_table_does_not_depend_on_partitioning(spark, data_root):
         assert ra["total_pnl"] == rb["total_pnl"]
         for k in ("avg_pnl", "std_pnl", "total_volume", "sentiment_ma_7", "pnl_ma_7"):
             assert close(ra[k], rb[k], 1e-9), k
+
+
+def test_group_quantiles_bracket_path_matches_numpy(spark, monkeypatch):
+    import numpy as np
+
+    from moodlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", 50)
+    rng = np.random.default_rng(12)
+    rows = [("a", float(v)) for v in rng.normal(0, 1, 2000)]
+    rows += [("b", float(v)) for v in np.concatenate([rng.uniform(0, 1, 700), np.full(600, 0.5)])]
+    rows += [("c", float(v)) for v in rng.normal(5, 2, 30)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = quantiles.exact_group_quantiles(df, "g", "x", [0.25, 0.5, 0.75], accuracy=100)
+    for g in ("a", "b", "c"):
+        x = np.array([v for k, v in rows if k == g])
+        n, qs = got[g]
+        assert n == len(x)
+        for q, p in zip(qs, [0.25, 0.5, 0.75]):
+            assert math.isclose(q, float(np.quantile(x, p)), rel_tol=1e-12, abs_tol=1e-12)
