@@ -41,9 +41,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/moodlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI, for the few local-only checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored once as Parquet in a fresh shared folder, and read back.
+
+    Cuts the lineage: what follows reads the stored rows instead of computing
+    them again, also after an executor is lost.
+    """
+    folder = fresh_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
