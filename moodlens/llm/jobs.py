@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from moodlens.llm import sharding, simhash
+from moodlens.llm import bpe, outliers, packing, sharding, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 40 equal shards that stay stable when one is added."""
     return sharding.shard_documents(_table(spark, data_dir, "documents"), shards=40)
@@ -19,3 +25,23 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most three bits."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), words_per_shingle=3, radius=3)
+
+
+def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document to byte-level BPE ids, decode them again and digest both."""
+    return bpe.token_digests(_table(spark, data_dir, "documents"), _ranks())
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject documents whose text statistics lie far outside those of their language and source."""
+    return outliers.quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into as few training sequences of 2048 tokens as best-fit finds."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), _ranks())
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    return topk.top_products(_table(spark, data_dir, "embeddings"))
