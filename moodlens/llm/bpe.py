@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -121,27 +121,54 @@ def piece_starts(text: str, stops: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_automaton()[3][states_before(symbols), symbols])
 
 
-class _Memory(dict):
-    """Ids of the pieces seen, worked out when first asked for; emptied when full."""
-
-    def __init__(self, merge: Callable[[str], tuple[int, ...]]) -> None:
-        super().__init__()
-        self.merge = merge
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= MEMORY_PIECES:
-            self.clear()
-        ids = self[piece] = self.merge(piece)
-        return ids
-
-
 class Codec:
-    """Encoder and decoder for one vocabulary of byte strings with ranks."""
+    """Encoder and decoder for one vocabulary of byte strings with ranks.
+
+    Ids and ranks are the same numbers, as in the usual rank files.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.known = _Memory(self.merge)
+        self.known: dict[str, bytes] = {}
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        # Every two tokens that make a third one, in an open hash table.
+        self.base = max(self.tokens) + 1
+        pairs = {
+            ranks[t[:i]] * self.base + ranks[t[i:]]: r
+            for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
+        }
+        keys, made = np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64)
+        self.shift = np.uint64(63 - (4 * len(pairs) + 4).bit_length())
+        self.keys = np.full(1 << 64 - int(self.shift), -1, np.int64)
+        self.made = np.full(len(self.keys), self.base, np.int64)
+        self.probes, at = 0, self._slot(keys)
+        while len(keys):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[free]
+            put = self.keys[at] == keys  # of several for one place, the last is in it
+            self.made[at[put]] = made[put]
+            keys, made, at = keys[~put], made[~put], (at[~put] + 1) % len(self.keys)
+            self.probes += 1
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of what each two tokens make, ``base`` if they make none."""
+        keys = left * self.base + right
+        at = self._slot(keys)
+        out = np.where(self.keys[at] == keys, self.made[at], self.base)
+        open_ = np.flatnonzero((self.keys[at] != keys) & (self.keys[at] >= 0))
+        for _ in range(self.probes):
+            if not len(open_):
+                break
+            at[open_] = (at[open_] + 1) % len(self.keys)
+            found = self.keys[at[open_]]
+            hit = found == keys[open_]
+            out[open_[hit]] = self.made[at[open_[hit]]]
+            open_ = open_[~hit & (found >= 0)]
+        return out
 
     @classmethod
     def load(cls, lines: str) -> Codec:
@@ -149,32 +176,49 @@ class Codec:
         pairs = (line.split() for line in lines.splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def merge(self, piece: str) -> tuple[int, ...]:
-        """Ids of one piece: the adjacent pair of lowest rank is joined until none is left."""
-        data = piece.encode("utf-8", "replace")
-        rank = self.ranks.get
-        if (whole := rank(data)) is not None:
-            return (whole,)
-        none = len(self.ranks) + 1
-        parts = [data[i : i + 1] for i in range(len(data))]
-        pairs = [rank(data[i : i + 2], none) for i in range(len(data) - 1)]
-        if len(parts) > 500:
-            return self._merge_long(parts)
-        while pairs and (low := min(pairs)) < none:
-            i = pairs.index(low)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
-            if i < len(pairs):
-                pairs[i] = rank(parts[i] + parts[i + 1], none)
-        return tuple(map(self.ranks.__getitem__, parts))
-
-    def _merge_long(self, parts: list[bytes]) -> tuple[int, ...]:
-        """The same for a very long piece, with a heap and linked neighbours."""
-        import heapq
-
-        n, rank = len(parts), self.ranks.get
+    def learn(self, pieces: Sequence[str]) -> None:
+        """Merge new pieces by rank, all at once, and remember their packed ids.
+
+        In every round each piece joins its adjacent pair of lowest rank, the
+        first such pair if it occurs more than once.
+        """
+        data = [p.encode("utf-8", "replace") for p in pieces]
+        short = [i for i, d in enumerate(data) if len(d) <= 100]
+        for i in set(range(len(data))).difference(short):
+            self.known[pieces[i]] = np.array(self._merge_long(data[i]), "<u4").tobytes()
+        sizes = np.array([len(data[i]) for i in short], np.int64)
+        ids = self.single[np.frombuffer(b"".join(data[i] for i in short), np.uint8)]
+        owner = np.repeat(np.arange(len(short)), sizes)
+        while len(ids):
+            ranks = np.full(len(ids), self.base, np.int64)
+            ranks[:-1] = self._pair_ranks(ids[:-1], ids[1:])
+            firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+            ranks[firsts[1:] - 1] = self.base  # the last token of a piece has no partner
+            lowest = np.minimum.reduceat(ranks, firsts)
+            counts = np.diff(firsts, append=len(ids))
+            done = np.repeat(lowest == self.base, counts)
+            if done.any():
+                packed = ids[done].astype("<u4").tobytes()
+                ended = lowest == self.base
+                ends = np.cumsum(counts[ended]) * 4
+                for i, a, b in zip(owner[firsts[ended]].tolist(), (ends - counts[ended] * 4).tolist(), ends.tolist()):
+                    self.known[pieces[short[i]]] = packed[a:b]
+                ids, owner, ranks, lowest, counts = (
+                    ids[~done], owner[~done], ranks[~done], lowest[~ended], counts[~ended]
+                )
+                if not len(ids):
+                    break
+            same = np.flatnonzero(ranks == np.repeat(lowest, counts))
+            at = same[np.diff(owner[same], prepend=-1) != 0]
+            ids[at] = ranks[at]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, owner = ids[keep], owner[keep]
+
+    def _merge_long(self, data: bytes) -> list[int]:
+        """The same for one long piece, with a heap and linked neighbours."""
+        parts, rank = [data[i : i + 1] for i in range(len(data))], self.ranks.get
+        n = len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(r, i, 2) for i in range(n - 1) if (r := rank(parts[i] + parts[i + 1])) is not None]
         heapq.heapify(heap)
@@ -193,9 +237,9 @@ class Codec:
                     both = parts[a] + parts[after[a]]
                     if (r := rank(both)) is not None:
                         heapq.heappush(heap, (r, a, len(both)))
-        return tuple(self.ranks[p] for p in parts if p)
+        return [self.ranks[p] for p in parts if p]
 
-    def encode_batch(self, texts: Sequence[str | None]) -> Iterator[tuple[list[int], np.ndarray]]:
+    def encode_batch(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text, and where each of its pieces starts in it; null counts as empty."""
         group: list[str] = []
         size = 0
@@ -208,16 +252,23 @@ class Codec:
         if group:
             yield from self._encode_group(group)
 
-    def _encode_group(self, group: list[str]) -> Iterator[tuple[list[int], np.ndarray]]:
+    def _encode_group(self, group: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         joined = "\n".join(group) + "\n"
         stops = np.cumsum([len(t) + 1 for t in group]) - 1
         starts = piece_starts(joined, stops)
-        cuts = np.searchsorted(starts, stops)
-        known, begin, offset = self.known, 0, 0
-        for cut, stop in zip(cuts.tolist(), stops.tolist(), strict=True):
-            own = starts[begin : cut + 1].tolist()
-            pieces = list(map(joined.__getitem__, map(slice, own, own[1:])))
-            yield list(chain.from_iterable(map(known.__getitem__, pieces))), starts[begin:cut] - offset
+        cuts = starts.tolist()
+        pieces = list(map(joined.__getitem__, map(slice, cuts, cuts[1:])))
+        if len(self.known) > MEMORY_PIECES:
+            self.known.clear()
+        packed = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(packed) if ids is None]
+        if new:
+            self.learn(list({pieces[i] for i in new}))
+            for i in new:
+                packed[i] = self.known[pieces[i]]
+        begin, offset = 0, 0
+        for cut, stop in zip(np.searchsorted(starts, stops).tolist(), stops.tolist(), strict=True):
+            yield np.frombuffer(b"".join(packed[begin:cut]), "<u4"), starts[begin:cut] - offset
             begin, offset = cut + 1, stop + 1
 
     def decode(self, ids: Sequence[int]) -> bytes:
@@ -266,7 +317,7 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
                     hashlib.sha256(coder.decode(ids)).hexdigest(),
                     len(pieces),
                 )
-                for ids, pieces in coder.encode_batch(batch["text"].tolist())
+                for ids, pieces in ((i.tolist(), p) for i, p in coder.encode_batch(batch["text"].tolist()))
             ]
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "n_pieces"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())

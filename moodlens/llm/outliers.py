@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.session import ship_package, written
+from moodlens.session import bounded_broadcast, ship_package, written
 
 SYMBOLS = "#*$%&|<>"
 FEATURES = ("word_length", "symbol_share", "repeated_lines", "repeated_words")
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 # Spread below which a difference in a feature is of no interest.
 LEAST_SPREAD = (0.05, 0.08, 0.12, 0.12)
+# Estimates of so many groups at most are broadcast.
+MAX_GROUPS = 50_000
 SPACES = " \t\n\r\x0b\x0c"
 
 
@@ -143,16 +145,18 @@ def robust_distances(rows: DataFrame, fit: Column, keys: list[str], core: float
         F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(p))).alias("centre")
     )
     start = np.diag(1 / np.square(LEAST_SPREAD)).ravel().tolist()
-    estimate = estimate.withColumn("shape", F.array(*map(F.lit, start)))
+    estimate = written(spark, estimate.withColumn("shape", F.array(*map(F.lit, start))), "robust-estimates")
     for step in range(steps + 1):
-        near = fitting.join(estimate, keys).withColumn("distance", _distance())
+        # One small row per group: sent to all rows, so that no large group meets in one task.
+        near = fitting.join(bounded_broadcast(estimate, MAX_GROUPS), keys).withColumn("distance", _distance())
         limits = near.groupBy(*keys).agg(F.percentile_approx("distance", [core, 0.5], 1000).alias("limits"))
+        limits = bounded_broadcast(written(spark, limits, "robust-limits"), MAX_GROUPS)
         if step < steps:
             inner = near.join(limits, keys).where(F.col("distance") <= F.col("limits")[0])
             estimate = written(spark, _estimates(inner, keys), "robust-estimates")
     scale = F.greatest(F.lit(1.0), F.col("limits")[1] / chi_square(p, 0.5))
     final = estimate.join(limits.select(*keys, scale.alias("scale")), keys)
-    return rows.join(final, keys, "left").withColumn("distance", _distance() / F.col("scale")).drop(
+    return rows.join(bounded_broadcast(final, MAX_GROUPS), keys, "left").withColumn("distance", _distance() / F.col("scale")).drop(
         "centre", "shape", "scale"
     )
 

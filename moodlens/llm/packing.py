@@ -106,7 +106,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, tokens: int = 2048, end_
         for batch in batches:
             rows = []
             for doc_id, (ids, _) in zip(batch["doc_id"], coder.encode_batch(batch["text"].tolist()), strict=True):
-                data = np.array([*ids, end_id], "<u4")
+                data = np.append(ids, np.array([end_id], "<u4"))
                 cuts = [0, *range(len(data) % tokens or tokens, len(data) + 1, tokens)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(data[a:b].tobytes())))

@@ -32,8 +32,8 @@ def test_ids_and_pieces_match_the_library(both, monkeypatch):
     monkeypatch.setattr(bpe, "MEMORY_PIECES", 3000)
     texts = odd_texts()
     for text, (ids, starts) in zip(texts, codec.encode_batch(texts), strict=True):
-        assert ids == library.encode_ordinary(text or ""), repr(text)
-        assert codec.decode(ids) == (text or "").encode()
+        assert ids.tolist() == library.encode_ordinary(text or ""), repr(text)
+        assert codec.decode(ids.tolist()) == (text or "").encode()
         assert len(starts) == 0 or (starts[0] == 0 and (starts[1:] > starts[:-1]).all())
 
 
@@ -42,7 +42,7 @@ def test_every_common_character_has_the_librarys_class(both):
     # Behind a letter and before a digit, a character's class decides where the text is cut.
     texts = [f"a{chr(c)}1{chr(c)} {chr(c)}b" for c in range(0x3000) if chr(c).isprintable() or c < 0x100]
     for text, (ids, _) in zip(texts, codec.encode_batch(texts), strict=True):
-        assert ids == library.encode_ordinary(text), repr(text)
+        assert ids.tolist() == library.encode_ordinary(text), repr(text)
 
 
 def test_table_of_digests(spark, both):
