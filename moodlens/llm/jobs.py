@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, outliers, packing, sharding, simhash, topk
+from moodlens.llm import bpe, outliers, packing, secrets, sharding, simhash, topk, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,18 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     return topk.top_products(_table(spark, data_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document by a network that never sees a third of the labels."""
+    documents, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = toxicity.fit(documents, labels.where(~held_out))
+    return toxicity.score_documents(documents, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key-like string of the documents, with the forest's verdict."""
+    return secrets.scan_secrets(_table(spark, data_dir, "documents"))

@@ -1,6 +1,6 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention.
 
-The network reads windows of words.  A word enters as the mean of learned vectors
+The network reads windows of words.  A word enters as the sum of learned vectors
 for the word itself and for its character n-grams, so unseen forms of a known
 stem are recognised.  Two gated recurrent layers read the window in both
 directions; attention pools their states into one score per window.  Training is
@@ -10,12 +10,12 @@ every text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +23,43 @@ from moodlens.session import ship_package
 
 WINDOW = 64
 STRIDE = 48
-BUCKETS = 1 << 16
+BUCKETS = 1 << 15
+GRAMS = (3, 5)
 WIDTH = 16
 HIDDEN = 8
-# Labelled texts of each class to train on at most, and characters read of them in all.
+# Labelled texts of each class to train on at most, and characters of all of them.
 SAMPLE = 2000
 SAMPLE_CHARS = 20_000_000
 # Words remembered by a worker at most.
 MEMORY_WORDS = 400_000
 
 
-def word_parts(word: str) -> list[int]:
-    """Buckets of a word's inputs: the whole word and its n-grams of 3 to 6 characters."""
-    marked = f"<{word[:40]}>"
-    grams = {marked[i : i + n] for n in range(3, 7) for i in range(len(marked) - n + 1)}
-    return [xxhash.xxh32_intdigest(g) % BUCKETS for g in sorted(grams | {f"={word}"})]
+def word_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs of each word: the word itself and its character n-grams, as table rows.
+
+    Returns rows of ``len(GRAMS) + 1`` buckets, several per word, and where each
+    word's rows start.  ``BUCKETS`` stands for no input.
+    """
+    points = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    starts = np.cumsum(sizes) - sizes
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(points))
+    out = np.full((len(points), len(GRAMS) + 1), BUCKETS, np.int64)
+    mixed = np.zeros(len(points), np.uint64)
+    for n in range(1, max(GRAMS) + 1):
+        mixed[: len(points) - n + 1] = mixed[: len(points) - n + 1] * np.uint64(0x100000001B3) + points[n - 1 :]
+        if n in GRAMS:
+            bucket = (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(BUCKETS)
+            out[:, GRAMS.index(n)] = np.where(left >= n, bucket.astype(np.int64), BUCKETS)
+    out[starts, -1] = [zlib.crc32(w.encode("utf-8", "replace")) % BUCKETS for w in words]
+    return out, starts
+
+
+def word_vectors(table: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of each word's inputs over the root of their number, and that root."""
+    width = buckets.shape[1]
+    root = np.sqrt(np.add.reduceat((buckets < BUCKETS).sum(axis=1), starts)).astype(np.float32)[:, None]
+    return np.add.reduceat(table[buckets.ravel()], starts * width, axis=0) / root, root
 
 
 def text_words(text: str | None) -> list[str]:
@@ -121,13 +143,10 @@ def _layer_gradients(x: np.ndarray, mask: np.ndarray, states: np.ndarray, keep:
     return dx, dstates
 
 
-def gradients(net: Network, words: list[np.ndarray], windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-    """Mean log loss of the windows and its gradient; ``words`` lists each word's buckets."""
-    sizes = np.array([len(w) for w in words])
-    flat = np.concatenate(words)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    starts = np.cumsum(sizes) - sizes
-    vectors = np.add.reduceat(net.table[flat], starts, axis=0) / sizes[:, None]
+def gradients(net: Network, words: Sequence[str], windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
+    """Mean log loss of the windows and its gradient; windows hold numbers of ``words``."""
+    buckets, starts = word_buckets(words)
+    vectors, root = word_vectors(net.table, buckets, starts)
     ids = windows.T
     mask = (ids >= 0).astype(np.float32)[:, :, None]
     orders = (slice(None), slice(None, None, -1))
@@ -154,7 +173,10 @@ def gradients(net: Network, words: list[np.ndarray], windows: np.ndarray, labels
         dinputs[d], dbias[d] = vectors.T @ gates, gates.sum(axis=0)
         dvectors += gates @ net.inputs[d].T
     dtable = np.zeros_like(net.table)
-    np.add.at(dtable, flat, (dvectors / sizes[:, None])[owner])
+    rows = np.repeat(dvectors / root, np.diff(starts, append=len(buckets)), axis=0)
+    for column in buckets.T:
+        np.add.at(dtable, column, rows)
+    dtable[BUCKETS] = 0
     dout = np.append(pooled.T @ dlogit, dlogit.sum())
     return loss, Network(dtable, dinputs, dstates, dbias, np.einsum("tb,tbh->h", dlook, both), dout, np.zeros_like(net.head))
 
@@ -174,7 +196,7 @@ def _windows(row: np.ndarray) -> np.ndarray:
     return padded[np.array(starts)[:, None] + np.arange(WINDOW)]
 
 
-def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12, batch: int = 256, seed: int = 7) -> Network:
+def train(texts: Sequence[str | None], labels: Sequence[int], share: float = 0.5, epochs: int = 20, batch: int = 128, seed: int = 7) -> Network:
     """Fit the network on windows that carry their text's label, then the document head.
 
     Each epoch draws one window per text.  The head is a logistic regression on
@@ -183,14 +205,13 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12,
     """
     rng = np.random.default_rng(seed)
     vocabulary, rows = _numbered([text_words(t) for t in texts])
-    parts = [np.array(word_parts(w)) for w in vocabulary]
     y = np.array(labels, np.float32)
 
     def start(*shape: int) -> np.ndarray:
         return rng.normal(0, shape[-2] ** -0.5 if len(shape) > 1 else 0.1, shape).astype(np.float32)
 
     net = Network(
-        rng.normal(0, 0.5, (BUCKETS, WIDTH)).astype(np.float32), start(2, WIDTH, 3 * HIDDEN), start(2, HIDDEN, 3 * HIDDEN),
+        rng.normal(0, 0.3, (BUCKETS + 1, WIDTH)).astype(np.float32) * (np.arange(BUCKETS + 1) < BUCKETS)[:, None].astype(np.float32), start(2, WIDTH, 3 * HIDDEN), start(2, HIDDEN, 3 * HIDDEN),
         np.zeros((2, 3 * HIDDEN), np.float32), start(2 * HIDDEN), np.append(start(2 * HIDDEN), 0).astype(np.float32),
         np.zeros(4),
     )
@@ -206,7 +227,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12,
             if not len(used):
                 continue
             windows[windows >= 0] = numbers
-            _, grads = gradients(net, [parts[w] for w in used], windows, y[own])
+            _, grads = gradients(net, [vocabulary[w] for w in used], windows, y[own])
             step += 1
             rate = 0.01 * (1 - epoch / epochs) + 0.001
             for a, g, m, v in zip(net[:-1], grads[:-1], mean, spread, strict=True):
@@ -215,7 +236,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12,
                 a -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     scorer = Scorer(net)
     x = np.stack([document_features(scorer.logits(words)) for words in map(text_words, texts)])
-    return net._replace(head=_logistic(x, y))
+    return net._replace(head=_logistic(x, y, share))
 
 
 def document_features(logits: np.ndarray) -> np.ndarray:
@@ -224,9 +245,9 @@ def document_features(logits: np.ndarray) -> np.ndarray:
     return np.array([clipped.max(), clipped.mean(), (logits > 0).mean(), 1.0])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Logistic regression by Newton steps, classes weighted equally."""
-    weight = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
+def _logistic(x: np.ndarray, y: np.ndarray, share: float, penalty: float = 1e-4) -> np.ndarray:
+    """Logistic regression by Newton steps; ``share`` is the weight of class 1 in all."""
+    weight = np.where(y > 0, share / max(1, y.sum()), (1 - share) / max(1, (1 - y).sum()))
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
@@ -250,18 +271,16 @@ class Scorer:
     def _numbers(self, words: list[str]) -> np.ndarray:
         """Numbers of the words, after working out the gate inputs of new ones."""
         at = self.at
-        new = list(dict.fromkeys(w for w in words if w not in at))
+        new = list(set(words).difference(at))
         for part in range(0, len(new), 20_000):
-            own = [word_parts(w) for w in new[part : part + 20_000]]
-            sizes = np.array([len(p) for p in own])
-            rows = self.net.table[np.concatenate(own)]
-            vectors = np.add.reduceat(rows, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+            own = new[part : part + 20_000]
+            vectors, _ = word_vectors(self.net.table, *word_buckets(own))
             first = len(at)
             while first + len(own) > self.gates.shape[1]:
                 self.gates = np.concatenate([self.gates, np.zeros_like(self.gates)], axis=1)
             for d in range(2):
                 self.gates[d, first : first + len(own)] = vectors @ self.net.inputs[d] + self.net.bias[d]
-            at.update(zip(new[part : part + 20_000], range(first, first + len(own))))
+            at.update(zip(own, range(first, first + len(own))))
         return np.fromiter(map(at.__getitem__, words), np.int64, len(words))
 
     def logits(self, words: list[str]) -> np.ndarray:
@@ -296,14 +315,21 @@ class Scorer:
 def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str | None], list[int]]:
     """Up to ``SAMPLE`` labelled texts of each class, chosen by a hash of the text's id.
 
-    Texts are bounded in all by ``SAMPLE_CHARS``: those that no longer fit are
-    left out whole.  This bounds the fit only; every text is scored.
+    All of them together have at most ``SAMPLE_CHARS`` characters.  This bounds
+    the fit only; every text is scored.
     """
     chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    one = [chosen.where(f"toxic = {c}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for c in (0, 1)]
-    joined = documents.select("doc_id", "text").join(one[0].union(one[1]), "doc_id")
-    fitting = joined.withColumn("size", F.coalesce(F.length("text"), F.lit(0))).where(f"size <= {SAMPLE_CHARS // 1000}")
-    rows = fitting.select("text", "toxic", "doc_id").collect()  # at most 2 * SAMPLE bounded texts
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    one = [chosen.where(f"toxic = {c}").orderBy(*order).limit(SAMPLE) for c in (0, 1)]
+    sample = documents.select("doc_id", "text").join(F.broadcast(one[0].union(one[1])), "doc_id")
+    sizes = sample.select("doc_id", "toxic", F.coalesce(F.length("text"), F.lit(0)).alias("size")).orderBy(*order).collect()
+    fitting, total = [], 0
+    for r in sizes:
+        total += r["size"]
+        if total > SAMPLE_CHARS:
+            break
+        fitting.append(r["doc_id"])
+    rows = sample.where(F.col("doc_id").isin(fitting)).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
 
@@ -313,7 +339,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> Network:
     texts, toxic = labelled_sample(documents, labels)
     if len(set(toxic)) < 2:
         raise ValueError("training needs labelled texts of both classes")
-    return train(texts, toxic)
+    share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    return train(texts, toxic, share)
 
 
 def score_documents(documents: DataFrame, network: Network) -> DataFrame:
