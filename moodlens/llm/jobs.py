@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, outliers, packing, secrets, sharding, simhash, topk, toxicity
+from moodlens.llm import bpe, outliers, packing, secrets, sharding, simhash, suffixes, topk, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key-like string of the documents, with the forest's verdict."""
     return secrets.scan_secrets(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages that an earlier one has are cut."""
+    return suffixes.repeat_report(_table(spark, data_dir, "documents"))

@@ -352,8 +352,8 @@ def score_documents(documents: DataFrame, network: Network) -> DataFrame:
     return with_scores(documents.select(F.col("doc_id").cast("long"), F.col("text")), network).select("doc_id", "score")
 
 
-def with_scores(rows: DataFrame, network: Network) -> DataFrame:
-    """``rows`` with a column ``score`` from their ``text``."""
+def with_scores(rows: DataFrame, network: Network, name: str = "score") -> DataFrame:
+    """``rows`` with the score of their ``text`` in the column ``name``."""
     spark = rows.sparkSession
     ship_package(spark)
     weights = spark.sparkContext.broadcast(tuple(network))  # a fixed size, a few MB
@@ -364,4 +364,4 @@ def with_scores(rows: DataFrame, network: Network) -> DataFrame:
         for texts in batches:
             yield pd.Series(scorer.scores(texts.tolist()), dtype=float)
 
-    return rows.withColumn("score", score("text"))
+    return rows.withColumn(name, score("text"))
