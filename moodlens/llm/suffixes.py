@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from moodlens.session import ship_package, written
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 # Bytes of text worked on at once; bytes of segments sorted at once.
 BLOCK_BYTES = 4_000_000
 SORT_BYTES = 1_000_000
 # Bytes of text per bucket of keys.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 32_000_000
 # A key with more distinct segments is replaced by the strings themselves.
 CROWDED = 100_000
 LAST = np.iinfo(np.int64).max
@@ -39,10 +39,16 @@ LAST = np.iinfo(np.int64).max
 
 def string_keys(data: np.ndarray) -> np.ndarray:
     """Key of the ``LENGTH``-byte string at each position: 44 bits of its smallest gram hash."""
-    grams, width, factor = data.astype(np.uint64), 1, 0x9E3779B97F4A7C15
-    while width < GRAM:
-        grams = grams[:-width] * np.uint64(factor) + grams[width:]
-        factor = factor * factor % (1 << 64)
+    part, width, factor = data.astype(np.uint64), 1, 0x9E3779B97F4A7C15
+    grams, have = part[:0], 0
+    while width <= GRAM:  # hashes of doubled width, joined where GRAM has a binary digit
+        if GRAM & width:
+            size = len(data) - have - width + 1
+            grams = part[have : have + size] + (grams[:size] * np.uint64(factor) if have else np.uint64(0))
+            have += width
+        if 2 * width <= GRAM:
+            part = part[:-width] * np.uint64(factor) + part[width:]
+            factor = factor * factor % (1 << 64)
         width *= 2
     grams ^= grams >> np.uint64(31)
     grams *= np.uint64(0xBF58476D1CE4E5B9)
