@@ -41,17 +41,38 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/moodlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Shuffle files otherwise stay on the executors' disks until the driver collects its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITTEN: dict[str, str] = {}
+
+
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` stored once as Parquet in a fresh shared folder, and read back.
 
     Cuts the lineage: what follows reads the stored rows instead of computing
-    them again, also after an executor is lost.
+    them again, also after an executor is lost.  Shuffle files that the rows
+    needed go when they are stored.
     """
     folder = fresh_folder(spark, name)
-    df.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    _WRITTEN[folder.rsplit("/", 1)[-1]] = folder
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def discard(spark: SparkSession, *tables: DataFrame) -> None:
+    """Remove tables of ``written`` that nothing will read again; other data are never touched."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for table in tables:
+        for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()}.intersection(_WRITTEN):
+            path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(name))
+            path.getFileSystem(conf).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
