@@ -5,6 +5,8 @@ document with a smaller id.  To bring equal strings together without moving all
 suffixes, each string is keyed by the smallest hash of the ``GRAM``-byte grams in
 it; neighbouring strings mostly share their key and travel as one segment.
 
+Of equal whole texts only the one of the smallest id takes part; the others go.
+
 1. Keys are compared across blocks of documents; those of a single document go.
 2. Segments with the remaining keys are cut out, and equal ones counted once.
 3. The suffixes of segments with a common key are sorted in two stages: only those
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.session import ship_package, written
+from moodlens.session import bounded_broadcast, discard, ship_package, written
 
 LENGTH = 50
 GRAM = 24
@@ -34,6 +36,8 @@ SORT_BYTES = 1_000_000
 BUCKET_BYTES = 32_000_000
 # A key with more distinct segments is replaced by the strings themselves.
 CROWDED = 100_000
+# Texts with copies whose digests are broadcast at most; more are joined by a shuffle.
+MAX_COPIES = 1_000_000
 LAST = np.iinfo(np.int64).max
 
 
@@ -287,12 +291,21 @@ def string_owners(distinct: DataFrame) -> DataFrame:
     return dealt.mapInPandas(run, "key long, same long, runs array<struct<at:long,n:long,low:long>>")
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``low``, the smallest id that has the same whole text; null where no other row has it."""
+    digest = F.md5("text")
+    copies = rows.groupBy("mark", digest.alias("digest")).agg(F.min("id").alias("low"), F.count("*").alias("n"))
+    copies = written(rows.sparkSession, copies.where("n > 1").drop("n"), "copies")
+    return rows.withColumn("digest", digest).join(bounded_broadcast(copies, MAX_COPIES), ["mark", "digest"], "left").drop("digest")
+
+
 def repeated_strings(documents: DataFrame) -> DataFrame:
     """``documents`` with ``removed``: starts and numbers of strings that a smaller id also has.
 
     A null text counts as empty.  A null id counts as larger than all others, and
     rows of equal id never repeat each other.  Texts shorter than ``LENGTH`` bytes
-    are left alone.
+    are left alone.  A whole text that a smaller id has too is removed as such;
+    only the first copy takes part in the search.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -302,8 +315,14 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
         F.octet_length("text") >= LENGTH
     )
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cut = cut_segments(rows, shared_keys(rows, max(8, total // BUCKET_BYTES)))
-    cut = written(spark, cut.withColumn("same", F.xxhash64("content")), "segments")
+    rows = _with_copies(rows)
+    whole = rows.where("id > low").selectExpr(
+        "id", "mark", f"array(struct(0L as at, cast(octet_length(text) - {LENGTH - 1} as long) as n)) as removed"
+    )
+    first = rows.where("low is null or id = low").select("id", "text", "mark")
+    keys = written(spark, shared_keys(first, max(8, total // BUCKET_BYTES)), "shared-keys")
+    cut = written(spark, cut_segments(first, keys).withColumn("same", F.xxhash64("content")), "segments")
+    discard(spark, keys)
 
     def distinct(found: DataFrame) -> DataFrame:
         return found.groupBy("key", "same").agg(F.min("id").alias("low"), F.any_value("content").alias("content"))
@@ -316,18 +335,24 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
             "id", "mark", "start", "content", f"explode(sequence(0, octet_length(content) - {LENGTH})) as at"
         ).selectExpr("id", "mark", "start + at as start", f"substring(content, at + 1, {LENGTH}) as content")
         single = single.withColumns({"same": F.xxhash64("content"), "key": F.xxhash64(F.lit("string"), "content")})
-        cut = written(spark, cut.join(crowded, "key", "left_anti").unionByName(single), "segments")
-        once = distinct(cut)
+        both = written(spark, cut.join(crowded, "key", "left_anti").unionByName(single), "segments")
+        discard(spark, cut, once)
+        cut, once = both, written(spark, distinct(both), "distinct-segments")
+    owners = written(spark, string_owners(once), "string-owners")
+    discard(spark, once)
     covered = (
         cut.select("id", "mark", "start", "key", "same")
-        .join(string_owners(once), ["key", "same"])
+        .join(owners, ["key", "same"])
         .selectExpr("id", "mark", "transform(filter(runs, r -> r.low < id), r -> struct(start + r.at as at, r.n as n)) as removed")
         .where("size(removed) > 0")
         .groupBy("id", "mark")
         .agg(F.flatten(F.collect_list("removed")).alias("removed"))
     )
+    covered = written(spark, covered.union(whole), "removed-strings")
+    discard(spark, cut, owners)
     keyed = documents.withColumns({"_id": number, "_mark": F.xxhash64(body)})
-    return keyed.join(covered.toDF("_id", "_mark", "removed"), ["_id", "_mark"], "left").drop("_id", "_mark")
+    found = covered.dropDuplicates(["id", "mark"]).toDF("_id", "_mark", "removed")
+    return keyed.join(found, ["_id", "_mark"], "left").drop("_id", "_mark")
 
 
 def keep_rest(text: bytes, removed: list | None) -> tuple[bytes, int]:
