@@ -43,7 +43,8 @@ def frequent_words(documents: DataFrame) -> list[str]:
 
 def findings(documents: DataFrame, path: Column | None = None) -> DataFrame:
     """All candidates: their row's ``row`` key and ``path``, ``start`` from 0, ``value``, text ``before`` and ``after``."""
-    pattern = F.lit(f"(?s)(.*?)({CANDIDATE})(?=(.{{0,20}}))")
+    # Each match starts where the last one ended, so that a text is read once, however long its rest.
+    pattern = F.lit(f"(?s)\\G(.*?)({CANDIDATE})(?=(.{{0,20}}))")
     parts = F.arrays_zip(*(F.regexp_extract_all("text", pattern, F.lit(i)).alias(n) for i, n in ((1, "gap"), (2, "value"), (3, "after"))))
     found = documents.select("row", (F.lit("") if path is None else path).alias("path"), F.posexplode(parts).alias("at", "part"))
     so_far = Window.partitionBy("row").orderBy("at")
