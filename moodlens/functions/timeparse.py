@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first time with optional zero padding: d-M-yyyy H:m.
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})\z"
 # The fully padded export layout: dd-MM-yyyy HH:mm.
-PADDED_PATTERN = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}$"
+PADDED_PATTERN = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

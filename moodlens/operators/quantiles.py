@@ -1,156 +1,71 @@
-"""Exact quantiles of a large column without gathering it in one task.
+"""Exact quantiles of columns and groups of any size, from distributed ranks.
 
-An approximate quantile with rank error at most n / ``accuracy`` brackets the
-ranks the exact quantile needs; a distributed count gives the number of values
-below the bracket; only the distinct values inside the bracket (with their
-counts, so ties cannot inflate it) reach the driver, where the exact order
-statistics are read off.  The bracket holds about 2 n / ``accuracy`` values.
+Equal values are counted first, so ties never pile up in one task.  The counts are
+dealt by range, summed within each part and shifted by the sizes of the parts
+before it.  That gives every value its ranks, and only the values at the wanted
+ranks leave the cluster.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Groups up to this size use Spark's exact percentile (bounded memory per group).
-SMALL_GROUP = 100_000
-# Distinct values allowed in a bracket before falling back to a wider search.
-MAX_BRACKET_VALUES = 1_000_000
+from moodlens.session import written
 
 
-def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> float | None:
-    """Linear-interpolation quantile at position p (n - 1) of the non-null values."""
-    if not 0.0 <= p <= 1.0:
-        raise ValueError("p must be between 0 and 1")
-    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
-    n = vals.count()
-    if n == 0:
-        return None
-    pos = p * (n - 1)
-    k_lo, k_hi = math.floor(pos), math.ceil(pos)
-    slack = n / accuracy + 1
-    p_lo = max(0.0, (k_lo - slack) / n)
-    p_hi = min(1.0, (k_hi + slack + 1) / n)
-    lo, hi = vals.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy)).first()[0]
-    below = vals.where(F.col("v") < lo).count()
-    inside = (
-        vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        .groupBy("v")
-        .count()
-        .orderBy("v")
-        .limit(MAX_BRACKET_VALUES + 1)
-        .collect()
+def exact_group_quantiles(df: DataFrame, group: str, col: str, probs: list[float]) -> dict:
+    """Linear-interpolation quantiles of ``col`` per ``group``, as {group: (n, [q...])}.
+
+    The quantile ``p`` of ``n`` values lies at position ``p * (n - 1)``.  Null
+    values and groups are ignored; groups without values are absent.
+    """
+    if not all(0.0 <= p <= 1.0 for p in probs):
+        raise ValueError("quantiles must be between 0 and 1")
+    counts = (
+        df.select(F.col(group).alias("g"), F.col(col).cast("double").alias("v"))
+        .where("g is not null and v is not null")
+        .groupBy("g", "v")
+        .agg(F.count("*").alias("n"))
+    )
+    parts = counts.repartitionByRange("g", "v").withColumn("part", F.spark_partition_id())
+    parts = written(df.sparkSession, parts, "value-counts")
+    sizes = parts.groupBy("g", "part").agg(F.sum("n").alias("size")).selectExpr(
+        "g", "part",
+        "sum(size) over (partition by g order by part) - size as before",
+        "sum(size) over (partition by g) as total",
     )
-    total = sum(r["count"] for r in inside)
-    if len(inside) > MAX_BRACKET_VALUES or not (below <= k_lo and k_hi < below + total):
-        # The bracket missed (or is too wide): widen to the whole range once.
-        return exact_quantile(df, col, p, accuracy * 10) if accuracy < 10**7 else None
+    upto = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
+    ranked = parts.withColumn("upto", upto).join(sizes, ["g", "part"]).withColumn("upto", F.col("upto") + F.col("before"))
+    wanted = F.lit(False)
+    for p in probs:
+        position = F.lit(float(p)) * (F.col("total") - 1)
+        for rank in (F.floor(position), F.ceil(position)):
+            wanted |= (rank >= F.col("upto") - F.col("n")) & (rank < F.col("upto"))
+    found: dict = {}
+    for r in ranked.where(wanted).select("g", "v", "upto", "total").orderBy("g", "upto").collect():
+        found.setdefault(r["g"], []).append(r)
+
+    def at(rows: list, rank: int) -> float:
+        return next(r["v"] for r in rows if rank < r["upto"])
+
+    out = {}
+    for g, rows in found.items():
+        n = rows[0]["total"]
+        low = [(math.floor(p * (n - 1)), p * (n - 1)) for p in probs]
+        ends = [(at(rows, k), at(rows, math.ceil(position)), position - k) for k, position in low]
+        out[g] = (n, [a + (b - a) * part if part else a for a, b, part in ends])
+    return out
 
-    def at(rank: int) -> float:
-        seen = below
-        for r in inside:
-            seen += r["count"]
-            if rank < seen:
-                return float(r["v"])
-        raise AssertionError("rank outside the bracket")
 
-    a, b = at(k_lo), at(k_hi)
-    return a + (b - a) * (pos - k_lo)
+def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
+    """Linear-interpolation quantile of all non-null values; null only if there are none."""
+    found = exact_group_quantiles(df.select(F.lit(0).alias("_all"), col), "_all", col, [p])
+    return found[0][1][0] if found else None
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = DEFAULT_ACCURACY) -> float | None:
+def exact_median(df: DataFrame, col: str) -> float | None:
     """Median: the mean of the two middle values for an even count."""
-    return exact_quantile(df, col, 0.5, accuracy)
-
-
-def exact_group_quantiles(
-    df: DataFrame, group: str, col: str, probs: list[float], accuracy: int = DEFAULT_ACCURACY
-) -> dict:
-    """Exact linear-interpolation quantiles of ``col`` per ``group``, as {group: (n, [q...])}.
-
-    Groups of at most ``SMALL_GROUP`` values use Spark's exact percentile in one
-    aggregation.  Larger groups are bracketed by a sketch (rank error at most
-    n / ``accuracy``), then one pass counts the values below each bracket and
-    gathers only the distinct values inside it, so no task or driver ever holds
-    a large group; a bracket that misses (it should not) falls back to the exact
-    percentile for that group alone.
-    """
-    vals = df.where(F.col(col).isNotNull() & F.col(group).isNotNull()).select(
-        F.col(group).alias("g"), F.col(col).cast("double").alias("v")
-    )
-    eps = 2.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    sizes = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()
-    gtype = vals.schema["g"].dataType.simpleString()
-    spark = df.sparkSession
-    out: dict = {}
-    small = [(r["g"],) for r in sizes if r["n"] <= SMALL_GROUP]
-    if small:
-        small_df = F.broadcast(spark.createDataFrame(small, f"g {gtype}"))
-        for r in (
-            vals.join(small_df, "g")
-            .groupBy("g")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q"),
-            )
-            .collect()
-        ):
-            out[r["g"]] = (r["n"], [float(x) for x in r["q"]])
-    large = [(r["g"],) for r in sizes if r["n"] > SMALL_GROUP]
-    if not large:
-        return out
-    vals = vals.join(F.broadcast(spark.createDataFrame(large, f"g {gtype}")), "g")
-    stats = vals.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", edges, accuracy).alias("q"),
-    ).collect()
-    brackets = []
-    for r in stats:
-        q = dict(zip(edges, r["q"]))
-        for i, p in enumerate(probs):
-            lo = q[min(1.0, max(0.0, p - eps))]
-            hi = q[min(1.0, max(0.0, p + eps))]
-            brackets.append((r["g"], i, float(lo), float(hi)))
-    bdf = spark.createDataFrame(brackets, f"g {gtype}, i int, lo double, hi double")
-    joined = vals.join(F.broadcast(bdf), "g")
-    below = {
-        (r["g"], r["i"]): r["below"]
-        for r in joined.groupBy("g", "i").agg(F.count_if(F.col("v") < F.col("lo")).alias("below")).collect()
-    }
-    inside: dict = {}
-    for r in (
-        joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("g", "i", "v")
-        .count()
-        .collect()
-    ):
-        inside.setdefault((r["g"], r["i"]), []).append((r["v"], r["count"]))
-    for r in stats:
-        g, n = r["g"], r["n"]
-        qs = []
-        for i, p in enumerate(probs):
-            pos = p * (n - 1)
-            k_lo, k_hi = math.floor(pos), math.ceil(pos)
-            seen = below.get((g, i), 0)
-            values = sorted(inside.get((g, i), []))
-            total = sum(c for _, c in values)
-            if not (seen <= k_lo and k_hi < seen + total):
-                fallback = vals.where(F.col("g") == g).agg(F.percentile("v", F.lit(p))).first()[0]
-                qs.append(float(fallback))
-                continue
-
-            def at(rank: int, seen=seen, values=values) -> float:
-                for v, c in values:
-                    seen += c
-                    if rank < seen:
-                        return float(v)
-                raise AssertionError("rank outside the bracket")
-
-            a, b = at(k_lo), at(k_hi)
-            qs.append(a + (b - a) * (pos - k_lo))
-        out[g] = (n, qs)
-    return out
+    return exact_quantile(df, col, 0.5)

@@ -18,36 +18,37 @@ from moodlens.operators.strategy import strategy_detail, strategy_summary
 from moodlens.operators import sequence_nets as sn
 
 
-def sequential_backtest(rows, strategy, capital=100000.0):
-    """The day-by-day portfolio loop the window operators replace."""
-    cash, position, entry, trades, values, ruined = capital, 0.0, 0.0, [], [], False
-    for cls, change, pnl, vol in rows:
+def stepwise_backtest(rows, strategy, capital=100000.0):
+    """Outcome for one account, one day after the other.
+
+    Capital changes only on the day a holding ends; an account without capital
+    never buys again.
+    """
+    start, holding, entry, buys, profits, curve = capital, False, capital, 0, [], []
+    for band, change, pnl, deviation in rows:
         if strategy == "extreme_fear_buy":
-            enter, leave = cls == "Extreme Fear", cls in ("Greed", "Extreme Greed")
+            signal = {"Extreme Fear": 1, "Greed": -1, "Extreme Greed": -1}.get(band, 0)
         else:
-            enter = change is not None and change > 10
-            leave = change is not None and change < -10
-        if not ruined and enter and position == 0:
-            entry, position, cash = cash, cash, 0.0
-            trades.append(("BUY", 0.0))
-        elif not ruined and leave and position > 0:
-            r = 0.0 if vol == 0 else pnl / max(abs(vol), 1.0)
-            value = position * (1 + r)
-            trades.append(("SELL", value - entry))
-            cash, position = value, 0.0
-            if value <= 0:
-                ruined = True
-        values.append(cash + position)
-    rets = [values[i] / values[i - 1] - 1 for i in range(1, len(values)) if values[i - 1] != 0]
-    sd = float(np.std(rets, ddof=1)) if len(rets) > 1 else float("nan")
-    sharpe = float(np.mean(rets)) / sd * math.sqrt(252) if sd > 0 else 0.0
-    cum = np.array(values) / capital * 100 - 100
-    dd = float((cum - np.maximum.accumulate(cum)).min())
-    sells = [p for a, p in trades if a == "SELL"]
-    return dict(
-        final_capital=values[-1], sharpe_ratio=sharpe, max_drawdown=dd, num_trades=len(trades),
-        completed_trades=len(sells), win_trades=sum(p > 0 for p in sells),
-    )
+            signal = 0 if abs(change or 0) <= 10 else change
+        if holding and signal < 0:
+            capital *= 1 + (pnl / max(abs(deviation), 1.0) if deviation else 0.0)
+            profits.append(capital - entry)
+            holding = False
+        elif signal > 0 and not holding and capital > 0:
+            holding, entry, buys = True, capital, buys + 1
+        curve.append(capital)
+    worth = pd.Series(curve)
+    returns = worth.pct_change()[worth.shift() != 0].dropna()
+    spread = returns.std()
+    share = worth * 100 / start
+    return {
+        "final_capital": capital,
+        "sharpe_ratio": returns.mean() / spread * math.sqrt(252) if spread > 0 else 0.0,
+        "max_drawdown": (share - share.cummax()).min(),
+        "num_trades": buys + len(profits),
+        "completed_trades": len(profits),
+        "win_trades": sum(p > 0 for p in profits),
+    }
 
 
 def random_series(rng, n, account):
@@ -82,7 +83,7 @@ def test_strategies_match_sequential_loop_keyed_and_alone(spark):
             for r in strategy_summary(strategy_detail(days.where(F.col("account") == account))).collect()
         }
         for strategy in ("extreme_fear_buy", "sentiment_momentum"):
-            want = sequential_backtest(series, strategy)
+            want = stepwise_backtest(series, strategy)
             for got in (keyed[(account, strategy)], alone[strategy]):
                 for k, v in want.items():
                     assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9), (account, strategy, k)
@@ -174,16 +175,13 @@ def test_density_clusters_match_brute_force(spark):
                         label[v] = nxt
                         stack.append(v)
             nxt += 1
+    got = [res.loc[f"q{i}", "cluster"] for i in range(len(x))]
     mapping = {}
-    for i in range(len(x)):
-        got = res.loc[f"q{i}", "cluster"]
-        if core[i]:
-            assert mapping.setdefault(label[i], got) == got
-        elif (within[i] & core).any():
-            assert got in {mapping.get(label[j]) for j in np.nonzero(within[i] & core)[0]} | {got}
-            assert got >= 0
-        else:
-            assert got == -1
+    for i in np.flatnonzero(core):
+        assert mapping.setdefault(label[i], got[i]) == got[i]
+    assert len(set(mapping.values())) == len(mapping)
+    for i in np.flatnonzero(~core):
+        assert got[i] in ({mapping[label[j]] for j in np.flatnonzero(within[i] & core)} or {-1})
 
 
 def test_newton_boosting_root_split_and_planted_signal(spark):

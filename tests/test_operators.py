@@ -262,7 +262,8 @@ def test_exact_quantile_matches_numpy_with_ties(spark):
     df = spark.createDataFrame([(float(v) if v is not None else None,) for v in values], "x double")
     clean = np.array([v for v in values if v is not None], dtype=float)
     for p in (0.0, 0.25, 0.5, 0.9, 1.0):
-        assert math.isclose(exact_quantile(df, "x", p, accuracy=100), float(np.quantile(clean, p)), rel_tol=1e-12)
+        assert math.isclose(exact_quantile(df, "x", p), float(np.quantile(clean, p)), rel_tol=1e-12)
+    assert exact_median(df.where("x is null"), "x") is None
     even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     assert exact_median(even, "x") == 2.5
 
@@ -291,21 +292,28 @@ def test_day_table_does_not_depend_on_partitioning(spark, data_root):
             assert close(ra[k], rb[k], 1e-9), k
 
 
-def test_group_quantiles_bracket_path_matches_numpy(spark, monkeypatch):
+def test_group_quantiles_match_numpy_for_small_large_and_tied_groups(spark):
     import numpy as np
 
     from moodlens.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", 50)
     rng = np.random.default_rng(12)
     rows = [("a", float(v)) for v in rng.normal(0, 1, 2000)]
     rows += [("b", float(v)) for v in np.concatenate([rng.uniform(0, 1, 700), np.full(600, 0.5)])]
     rows += [("c", float(v)) for v in rng.normal(5, 2, 30)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = quantiles.exact_group_quantiles(df, "g", "x", [0.25, 0.5, 0.75], accuracy=100)
+    got = quantiles.exact_group_quantiles(df, "g", "x", [0.25, 0.5, 0.75])
     for g in ("a", "b", "c"):
         x = np.array([v for k, v in rows if k == g])
         n, qs = got[g]
         assert n == len(x)
         for q, p in zip(qs, [0.25, 0.5, 0.75]):
             assert math.isclose(q, float(np.quantile(x, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_time_text_with_a_final_newline_is_invalid(spark):
+    from moodlens.functions.timeparse import is_padded_time, parse_day_first_time
+
+    df = spark.createDataFrame([("09-01-2023 07:36",), ("09-01-2023 07:36\n",)], "t string")
+    rows = df.select(parse_day_first_time("t").isNotNull().alias("valid"), is_padded_time("t").alias("padded")).collect()
+    assert [(r.valid, r.padded) for r in rows] == [(True, True), (False, False)]
