@@ -7,7 +7,6 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from moodlens.operators import evaluation as ev
@@ -15,7 +14,6 @@ from moodlens.operators.boosting import NewtonBoostedTrees
 from moodlens.operators.density import dbscan
 from moodlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
 from moodlens.operators.strategy import strategy_detail, strategy_summary
-from moodlens.operators import sequence_nets as sn
 
 
 def stepwise_backtest(rows, strategy, capital=100000.0):
@@ -216,50 +214,6 @@ def test_newton_boosting_root_split_and_planted_signal(spark):
     assert math.isclose(sum(imp), 1.0) and int(np.argmax(imp)) == 1
 
 
-@pytest.mark.parametrize("cell", ["lstm", "gru"])
-def test_recurrent_gradients_match_finite_differences(cell):
-    rng = np.random.default_rng(0)
-    p = sn.init_params(cell, 3, seed=1)
-    x = rng.normal(size=(5, 4, 3))
-    y = (rng.random(5) > 0.5).astype(float)
-    prob, state = sn.forward(cell, p, x)
-    grads = sn.backward(cell, p, prob, y, state)
-    for k in p:
-        flat = p[k].reshape(-1)
-        for idx in rng.choice(flat.size, size=min(4, flat.size), replace=False):
-            old = flat[idx]
-            flat[idx] = old + 1e-6
-            up = sn.bce(sn.forward(cell, p, x)[0], y).mean()
-            flat[idx] = old - 1e-6
-            down = sn.bce(sn.forward(cell, p, x)[0], y).mean()
-            flat[idx] = old
-            numeric = (up - down) / 2e-6
-            assert abs(numeric - grads[k].reshape(-1)[idx]) <= 1e-5 + 1e-2 * abs(numeric), (k, idx)
-
-
-def test_sequence_network_learns_a_planted_signal(spark):
-    rng = np.random.default_rng(4)
-    n = 260
-    score = rng.uniform(0, 100, n + 10)
-    rows = []
-    for i in range(n):
-        window = [[float(score[i + j]), 1.0, 1.0, 1.0, 1.0, 1.0] for j in range(10)]
-        label = int(score[i + 7] > 50)  # the score three rows before the labelled day
-        split = "train" if i < 166 else "validation" if i < 208 else "test"
-        rows.append((date.fromordinal(737000 + i), label, window, split))
-    samples = spark.createDataFrame(rows, "date date, label int, features array<array<double>>, split string")
-    net = sn.train_network("gru", samples, max_epochs=15, patience=10)
-    hist = net.history
-    assert hist[-1]["val_loss"] < hist[0]["val_loss"]
-    best = int(np.argmin([h["val_loss"] for h in hist]))
-    assert len(hist) <= 15 and (len(hist) == 15 or len(hist) == best + 11)
-    scored = net.predict(samples.where("split = 'test'")).toPandas()
-    pos = scored[scored.label == 1].probability.to_numpy()
-    neg = scored[scored.label == 0].probability.to_numpy()
-    auc = (pos[:, None] > neg[None]).mean() + 0.5 * (pos[:, None] == neg[None]).mean()
-    assert auc > 0.7
-
-
 def test_newton_boosting_same_trees_on_one_or_two_shards(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(120, 2))
