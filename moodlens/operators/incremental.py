@@ -44,7 +44,7 @@ def month_of(col: str = "date"):
 @dataclass
 class MergeResult:
     added: DataFrame  # the keyed trades appended by this merge (checkpointed)
-    touched_dates: DataFrame  # one column ``date``: days that received new fills
+    touched_dates: DataFrame  # one column ``date``: all days of the export
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
@@ -59,13 +59,20 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
 def merge_fill_export(
     spark: SparkSession, table_path: str, new_raw: DataFrame, quarantine_path: str | None = None
 ) -> MergeResult:
-    """Append the fills of ``new_raw`` not yet in the trade table at ``table_path``."""
+    """Append the fills of ``new_raw`` not yet in the trade table at ``table_path``.
+
+    Merging an export again changes nothing, so an interrupted merge is simply
+    repeated.  The touched days are those of the whole export, including fills that
+    an interrupted merge already appended, so that a refresh after the repeat
+    still covers them.  Each export's bad rows have a folder of their own in the
+    quarantine.
+    """
     checkpoint_root(spark)
     keyed = keyed_trades(new_raw)
+    touched = keyed.select("date").distinct().checkpoint()
     if path_exists(spark, table_path):
-        days = bounded_broadcast(keyed.select("date").distinct(), MAX_DAY_ROWS)
-        loaded = (
-            spark.read.parquet(table_path).select("date", "fill_key").join(days, "date")
+        loaded = spark.read.parquet(table_path).select("date", "fill_key").join(
+            bounded_broadcast(touched, MAX_DAY_ROWS), "date"
         )
         fresh = keyed.join(loaded, ["date", "fill_key"], "left_anti")
     else:
@@ -73,8 +80,12 @@ def merge_fill_export(
     fresh = fresh.select("fill_key", *TRADE_COLUMNS).checkpoint()
     fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table_path)
     if quarantine_path is not None:
-        quarantine(new_raw).write.mode("append").parquet(quarantine_path)
-    touched = fresh.select("date").distinct().checkpoint()
+        bad = quarantine(new_raw)
+        rows, digest = bad.agg(
+            F.count("*"), F.sum(F.xxhash64(*bad.columns).cast("decimal(38,0)"))
+        ).first()
+        if rows:
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/export={rows}_{digest}")
     return MergeResult(added=fresh, touched_dates=touched)
 
 

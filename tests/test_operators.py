@@ -317,3 +317,19 @@ def test_time_text_with_a_final_newline_is_invalid(spark):
     df = spark.createDataFrame([("09-01-2023 07:36",), ("09-01-2023 07:36\n",)], "t string")
     rows = df.select(parse_day_first_time("t").isNotNull().alias("valid"), is_padded_time("t").alias("padded")).collect()
     assert [(r.valid, r.padded) for r in rows] == [(True, True), (False, False)]
+
+
+def test_repeated_merge_changes_nothing_and_still_refreshes_its_days(spark, tmp_path):
+    from builders import fills
+
+    from moodlens.operators.incremental import merge_fill_export, refresh_daily_table
+
+    table, bad, daily = (str(tmp_path / name) for name in ("trades", "bad", "daily"))
+    export = fills(spark, [("a", "09-01-2023 07:36", "BUY", 10.0, 1.0), ("b", "10-01-2023 07:36", "SELL", 5.0, 2.0),
+                           ("a", "N/A", "BUY", 1.0, 1.0), ("a", None, "BUY", 1.0, 1.0)])
+    merge_fill_export(spark, table, export, bad)  # stopped before its days were refreshed
+    again = merge_fill_export(spark, table, export, bad)
+    assert again.added.count() == 0
+    assert spark.read.parquet(table).count() == 2 and spark.read.parquet(bad).count() == 2
+    refresh_daily_table(spark, table, again.touched_dates, daily)
+    assert spark.read.parquet(daily).count() == 2
