@@ -161,18 +161,15 @@ def robust_distances(rows: DataFrame, fit: Column, keys: list[str], core: float
     )
 
 
-def quality_verdicts(
-    documents: DataFrame, least_words: int = 50, most_repeated: int = 50, share: float = 1 - 1e-9, least_group: int = 200
-) -> DataFrame:
+def quality_verdicts(documents: DataFrame, least_words: int = 50, most_repeated: int = 50, share: float = 1 - 1e-9) -> DataFrame:
     """Statistics and verdict of every document.
 
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated 3-word windows.  The others are
     ``kept`` unless their squared distance exceeds the ``share`` quantile of the
-    normal case.  Estimates use the documents that pass the base rules, per
-    language and source; a source with fewer than ``least_group`` of them is
-    judged together with its language's other small ones.  Null languages or
-    sources count as empty ones.  An empty table gives no rows.
+    normal case.  Estimates use the documents that pass the base rules, for each
+    language and source by itself, however small.  Null languages or sources
+    count as empty ones.  An empty table gives no rows.
     """
     spark = documents.sparkSession
     failed = F.expr(f"n_words < {least_words} or 100 * n_repeat_words > {most_repeated} * n_words")
@@ -181,12 +178,8 @@ def quality_verdicts(
         "lang": F.coalesce("lang", F.lit("")), "source": F.coalesce("source", F.lit("")),
     })
     counts = written(spark, counts, "text-statistics")
-    large = counts.where("not base_failed").groupBy("lang", "source").count().where(f"count >= {least_group}")
-    grouped = counts.join(large, ["lang", "source"], "left").withColumn(
-        "source", F.when(F.col("count").isNull(), "").otherwise(F.concat(F.lit("="), "source"))
-    )
     inside = F.coalesce(F.col("distance") <= chi_square(len(FEATURES), share), F.lit(True))
-    return robust_distances(grouped, ~F.col("base_failed"), ["lang", "source"]).select(
+    return robust_distances(counts, ~F.col("base_failed"), ["lang", "source"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & inside).alias("kept"), "distance",
     )

@@ -38,3 +38,14 @@ def test_junk_is_rejected_per_source_and_odd_rows_have_a_verdict(spark):
     assert rejected == {*range(2000, 2100), 3000, 3001, 3002}
     assert {r.doc_id for r in got if r.base_failed} == {3000, 3001, 3002}
     assert outliers.quality_verdicts(df.where("false")).count() == 0
+
+
+def test_a_small_source_is_judged_by_its_own_style(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)]
+    text = lambda mark="": " ".join(w + mark for w in rng.choices(words, k=rng.randint(60, 300)))
+    rows = [(i, text(), "de", f"s{i % 5}") for i in range(400)]
+    # Made-up source of few documents where every word carries a mark, one of them with far more marks.
+    rows += [(i, text("|"), "de", "marks") for i in range(1000, 1040)] + [(2000, text("|||||||||"), "de", "marks"), (2001, text("|"), "de", "s1")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in outliers.quality_verdicts(df).collect() if not r.kept} == {2000, 2001}
