@@ -28,8 +28,8 @@ ALTERNATIONS = r"(?i)(?<=[aeiou])[b-df-hj-np-tv-z]"
 FEATURES = [
     "length", "digits", "changes", "alternations", "distinct", "covered", "test_path", "assigned", "quoted", "credential", "harmless",
 ]
-# Labelled findings that the forest is fitted on at most, and dictionary words.
-SAMPLE = 20_000
+# Findings of each label in the documents that the forest is fitted on at most, and dictionary words.
+SAMPLE = 10_000
 DICTIONARY = 300
 MARK = "[SECRET]"
 
@@ -96,9 +96,17 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     return found.select("value", "before", "after", "path", label.alias("label")).where("label is not null")
 
 
-def train(labelled: DataFrame, dictionary: list[str]) -> RandomForestClassificationModel:
-    """A forest fitted on at most ``SAMPLE`` labelled findings, with and without their surroundings."""
-    sample = labelled.orderBy(F.xxhash64("value", "before"), "value").limit(SAMPLE)
+def train(labelled: DataFrame, examples: DataFrame, dictionary: list[str]) -> RandomForestClassificationModel:
+    """A forest fitted on all ``examples`` and a bounded sample of ``labelled``, with and without their surroundings.
+
+    The sample has at most ``SAMPLE`` different values of each label, so neither
+    a large corpus nor a value copied many times crowds out the other forms.
+    """
+    names = ["value", "before", "after", "path", "label"]
+    place = F.min(F.struct("before", "after", "path")).alias("place")
+    distinct = labelled.groupBy("label", "value").agg(place).select("value", "place.*", "label")
+    one = [distinct.where(f"label = {c}").orderBy(F.xxhash64("value"), "value").limit(SAMPLE) for c in (0, 1)]
+    sample = examples.select(names).union(one[0]).union(one[1])
     alone = sample.withColumns({"before": F.lit(""), "after": F.lit(""), "path": F.lit("")})
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features(sample.union(alone), dictionary))
     return RandomForestClassifier(numTrees=40, maxDepth=7, seed=7).fit(rows.select("features", "label"))
@@ -119,7 +127,7 @@ def _scan(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     path = F.coalesce(F.col("source"), F.lit("")) if "source" in documents.columns else None
     found = written(spark, findings(hits, path), "secret-findings")
     dictionary = frequent_words(documents)
-    forest = train(labelled_findings(found).union(example_findings(spark).select("value", "before", "after", "path", "label")), dictionary)
+    forest = train(labelled_findings(found), example_findings(spark), dictionary)
     return hits, written(spark, judged(found, dictionary, forest), "secret-verdicts")
 
 
