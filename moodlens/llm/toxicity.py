@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ HIDDEN = 8
 # Labelled texts of each class to train on at most, and characters of all of them.
 SAMPLE = 2000
 SAMPLE_CHARS = 20_000_000
+# Texts of more characters join the sample last, the shortest first, where room is left.
+LONG_CHARS = 200_000
 # Words remembered by a worker at most.
 MEMORY_WORDS = 400_000
 
@@ -315,20 +318,21 @@ class Scorer:
 def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str | None], list[int]]:
     """Up to ``SAMPLE`` labelled texts of each class, chosen by a hash of the text's id.
 
-    All of them together have at most ``SAMPLE_CHARS`` characters.  This bounds
-    the fit only; every text is scored.
+    All of them together have at most ``SAMPLE_CHARS`` characters.  Both classes
+    take turns, and a text that does not fit is passed over, so that a very long
+    one does not keep others out.  This bounds the fit only; every text is scored.
     """
     chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     one = [chosen.where(f"toxic = {c}").orderBy(*order).limit(SAMPLE) for c in (0, 1)]
     sample = documents.select("doc_id", "text").join(F.broadcast(one[0].union(one[1])), "doc_id")
-    sizes = sample.select("doc_id", "toxic", F.coalesce(F.length("text"), F.lit(0)).alias("size")).orderBy(*order).collect()
+    sizes = sample.groupBy("doc_id", "toxic").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size"))
+    sizes = sizes.orderBy(F.greatest("size", F.lit(LONG_CHARS)), *order).collect()
     fitting, total = [], 0
-    for r in sizes:
-        total += r["size"]
-        if total > SAMPLE_CHARS:
-            break
-        fitting.append(r["doc_id"])
+    for r in chain.from_iterable(zip_longest(*([r for r in sizes if r["toxic"] == c] for c in (0, 1)))):
+        if r and total + r["size"] <= SAMPLE_CHARS:
+            total += r["size"]
+            fitting.append(r["doc_id"])
     rows = sample.where(F.col("doc_id").isin(fitting)).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     return [r["text"] for r in rows], [r["toxic"] for r in rows]

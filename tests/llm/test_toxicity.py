@@ -65,3 +65,11 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert toxicity.score_documents(df.where("false"), net).count() == 0
     with pytest.raises(ValueError):
         toxicity.fit(df, marks.where("toxic = 0"))
+
+
+def test_very_long_texts_do_not_end_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 5000)
+    texts = ["word " * (1200 if i % 10 == 0 else 20) for i in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i // 20) for i in range(40)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(df, marks) == (["word " * 20] * 36, [0] * 18 + [1] * 18)
