@@ -1,6 +1,7 @@
 """Secret scans: a random forest removes false positives from pattern findings.
 
-A wide pattern finds every long run of key-like characters with a digit in it.
+A wide pattern finds every long run of key-like characters with a digit in it,
+every AWS key id, and whatever is assigned to a name like ``password``.
 What a finding looks like (length, changes between kinds of characters, how much
 of it dictionary words cover) and where it stands (path, words before and after)
 then decides.  The forest learns from findings whose surroundings settle what
@@ -18,9 +19,20 @@ from pyspark.sql import functions as F
 
 from moodlens.session import written
 
-CANDIDATE = r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}"
+NAMES = "token|secret|passw(?:or)?d|api.?key|access.?key|private.?key|credential|auth|bearer"
+LONG_RUN = r"(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}"
+AWS_ID = r"A[KS]IA[A-Z2-7]{16}(?![\w+/=-])"
+# A quoted value ends at its quote.  Another one ends at white space, a quote, closing signs, a tag or the next name.
+QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\n]++|\\.){{1,200}}+(?={q})" for q in "\"'`")
+BARE = r"(?:[^\s\"'`&.,;)\]}<]++|[&.,;)\]}<]++(?![\s\"'`]|\z|/?[\w.-]{1,40}\s?[=:>])){1,200}+"
+ASSIGNED = (
+    r"(?<=[=:>\s\"'`])(?<=(?i:" + NAMES + r")[\"'`]?[ \t]{0,3}(?::=|=>|==|=|:)[ \t]{0,3}[\"'`]?)(?!(?<=[=:])[=>])"
+    rf"(?:{QUOTED}|{BARE})"
+)
+# A run that begins with the name of a credential and "=" is left to its value.
+CANDIDATE = rf"(?:{ASSIGNED}|(?<![\w+/=-])(?![A-Za-z_-]*(?i:{NAMES})=)(?:{LONG_RUN}|{AWS_ID}))"
 # Words before a value that name it a credential, or something harmless.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credential|auth|bearer)\W{0,6}$"
+CREDENTIAL = rf"(?i)({NAMES})\W{{0,6}}$"
 HARMLESS = r"(?i)(sha\d*|md5|hash|digest|checksum|commit|uuid|etag|example|sample|phone|card|order|invoice)\W{0,6}$"
 TEST_PATH = r"(?i)(test|example|sample|fixture|doc|mock|demo)"
 CHANGES = r"(?<=[0-9])[^0-9]|(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Za-z]"
@@ -32,6 +44,11 @@ FEATURES = [
 SAMPLE = 10_000
 DICTIONARY = 300
 MARK = "[SECRET]"
+# What often follows the name of a credential without being one.
+PLAIN_WORDS = (
+    "required string none optional null true false missing expired invalid the it a he she they we this that never always "
+    "changed reset hidden unknown empty number value text see use your my not is love people about after before nothing something"
+).split()
 
 
 def frequent_words(documents: DataFrame) -> list[str]:
@@ -75,15 +92,22 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     })
 
 
-def example_findings(spark: SparkSession, rows: int = 600) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
     """Made-up labelled findings in common forms, so that both classes are known on any corpus."""
     key = F.sha2(F.concat(F.lit("example "), F.col("id").cast("string")), 256)
     digits = F.regexp_replace(key, "[^0-9]", "")
+    letters = F.translate(key, "0123456789", "GHKLMNPQRS")
+    mixed = F.base64(F.unhex(F.substring(key, 1, 48)))
+    signs = F.concat(F.substring(mixed, 1, 4), F.lit("!"), F.substring(mixed, 5, 3), F.lit("&"), F.substring(digits, 1, 2))
+    plain = F.element_at(F.array(*map(F.lit, PLAIN_WORDS)), (F.crc32(key.cast("binary")) % len(PLAIN_WORDS) + 1).cast("int"))
     forms = [  # value, text before it, label
         (F.substring(key, 1, 40), "token = \"", 1), (F.base64(F.unhex(F.substring(key, 1, 48))), "password: ", 1),
         (F.concat(F.lit("AKIA"), F.upper(F.substring(key, 1, 16))), "aws access key ", 1),
         (F.substring(key, 1, 40), "commit ", 0), (F.rpad(F.substring(digits, 1, 16), 16, "0"), "paid by card ", 0),
         (F.concat(F.lit("release-candidate-"), F.substring(digits, 1, 3)), "see ", 0),
+        (F.substring(mixed, 1, 10), "password: ", 1), (signs, "password = \"", 1), (F.substring(letters, 1, 24), "api_key=", 1),
+        (F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), "aws access key ", 1),
+        (plain, "password: ", 0), (plain, "token = \"", 0),
     ]
     value, before, label = (F.element_at(F.array(*(F.lit(f[i]) if i else f[i] for f in forms)), (F.col("id") % len(forms) + 1).cast("int")) for i in range(3))
     after = F.when(before.endswith("\""), "\"").otherwise(" ")
@@ -91,9 +115,10 @@ def example_findings(spark: SparkSession, rows: int = 600) -> DataFrame:
 
 
 def labelled_findings(found: DataFrame) -> DataFrame:
-    """Findings that their surroundings settle: named as a credential, or as harmless, or plain numbers."""
+    """Long runs that their surroundings settle: named as a credential, or as harmless, or plain numbers."""
     label = F.when(F.col("before").rlike(HARMLESS) | F.col("value").rlike("^[0-9]+$"), 0.0).when(F.col("before").rlike(CREDENTIAL), 1.0)
-    return found.select("value", "before", "after", "path", label.alias("label")).where("label is not null")
+    settled = found.where(F.col("value").rlike(f"^{LONG_RUN}$"))
+    return settled.select("value", "before", "after", "path", label.alias("label")).where("label is not null")
 
 
 def train(labelled: DataFrame, examples: DataFrame, dictionary: list[str]) -> RandomForestClassificationModel:
