@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, outliers, packing, secrets, sharding, simhash, suffixes, topk, toxicity
+from moodlens.llm import bpe, licenses, outliers, packing, secrets, sharding, simhash, suffixes, topk, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages that an earlier one has are cut."""
     return suffixes.repeat_report(_table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and where their names stand."""
+    own = F.filter("licenses", lambda found: found["template"] < len(licenses.PHRASES))
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+    return licenses.scan_licenses(_table(spark, data_dir, "documents")).withColumn("own", own).select(
+        "doc_id", "n_words", F.size("own").cast("long").alias("n_base"),
+        F.array_min(F.col("own.start")).alias("first_word"), F.array_max(F.col("own.start")).alias("last_word"),
+        labels(F.col("own")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.col("licenses.share")), F.lit(0.0)).alias("score"),
+    )
