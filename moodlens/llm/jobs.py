@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, licenses, outliers, packing, secrets, sharding, simhash, suffixes, topk, toxicity
+from moodlens.llm import bpe, licenses, outliers, packing, secrets, sharding, simhash, suffixes, topk, toxicity, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,15 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("own")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max(F.col("licenses.share")), F.lit(0.0)).alias("score"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their eight strongest components, in standard deviations.
+
+    ``deviation`` is null where it exceeds 64 bits; ``exact_deviation`` always holds it.
+    """
+    rows = whitening.whitened_embeddings(_table(spark, data_dir, "embeddings")).withColumnRenamed("deviation", "exact_deviation")
+    return rows.select(
+        "vec_id", "component", "n", F.expr("try_cast(exact_deviation as bigint)").alias("deviation"),
+        "whitened", "explained", "identity_error", "exact_deviation",
+    )
