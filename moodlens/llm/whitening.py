@@ -96,11 +96,10 @@ def components_within(matrix: np.ndarray, low: float, high: float, count: int) -
 
 def principal_components(matrix: np.ndarray, count: int = COMPONENTS) -> tuple[np.ndarray, np.ndarray]:
     """The largest ``count`` eigenvalues, falling, and their unit eigenvectors; only those above zero."""
-    spectrum = Spectrum(matrix)
-    floor = NO_VARIANCE * max(spectrum.largest(1), 0) if len(matrix) else 0
-    count = min(count, spectrum.above(floor))
-    if floor == 0 or count == 0:
+    if not matrix.any():
         return np.empty(0), np.empty((len(matrix), 0))
+    spectrum = Spectrum(matrix)
+    count = min(count, spectrum.above(NO_VARIANCE * spectrum.largest(1)))
     # The last interval ends in a gap, so that equal eigenvalues stay together.
     found = count
     while found < len(matrix) and spectrum.largest(found) - spectrum.largest(found + 1) <= 1e-9 * spectrum.top:
