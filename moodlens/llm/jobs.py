@@ -51,7 +51,7 @@ def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document by a network that never sees a third of the labels."""
     documents, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     network = toxicity.fit(documents, labels.where(~held_out))
     return toxicity.score_documents(documents, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")

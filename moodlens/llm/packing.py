@@ -9,6 +9,7 @@ the pieces then find their places by a join on their number within their length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -23,6 +24,10 @@ from moodlens.llm.sharding import number_within
 from moodlens.session import ship_package, written
 
 
+# Marks that the vocabulary holds as tokens of their own, with their ids.
+MARKS = {"<|endoftext|>": 50256}
+
+
 class Capacity(NamedTuple):
     """What a sequence can hold."""
 
@@ -92,6 +97,20 @@ def best_fit(
     return plan
 
 
+def encode_marked(coder: bpe.Codec, texts: list[str | None]) -> list[np.ndarray]:
+    """Ids of each text, in which every one of ``MARKS`` is a single id and parts the rest."""
+    split = re.compile("(" + "|".join(map(re.escape, MARKS)) + ")")
+    parts = [split.split(t or "") for t in texts]
+    ids = iter(coder.encode_batch([p for own in parts for p in own[::2]]))
+    whole = []
+    for own in parts:
+        found = [next(ids)[0]]
+        for mark in own[1::2]:
+            found += [np.array([MARKS[mark]], "<u4"), next(ids)[0]]
+        whole.append(np.concatenate(found).astype("<u4"))
+    return whole
+
+
 def token_pieces(documents: DataFrame, ranks_path: str, tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Pieces of at most ``tokens`` ids of every document, each document closed by ``end_id``.
 
@@ -105,7 +124,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, tokens: int = 2048, end_
         coder = bpe.codec(name)
         for batch in batches:
             rows = []
-            for doc_id, (ids, _) in zip(batch["doc_id"], coder.encode_batch(batch["text"].tolist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], encode_marked(coder, batch["text"].tolist()), strict=True):
                 data = np.append(ids, np.array([end_id], "<u4"))
                 cuts = [0, *range(len(data) % tokens or tokens, len(data) + 1, tokens)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

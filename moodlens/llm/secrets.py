@@ -1,7 +1,8 @@
 """Secret scans: a random forest removes false positives from pattern findings.
 
 A wide pattern finds every long run of key-like characters with a digit in it,
-every AWS key id, and whatever is assigned to a name like ``password``.
+every AWS key id, whatever is assigned to a name like ``password``, and the
+password in an address like ``scheme://user:password@host``.
 What a finding looks like (length, changes between kinds of characters, how much
 of it dictionary words cover) and where it stands (path, words before and after)
 then decides.  The forest learns from findings whose surroundings settle what
@@ -23,14 +24,15 @@ NAMES = "token|secret|passw(?:or)?d|api.?key|access.?key|private.?key|credential
 LONG_RUN = r"(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}"
 AWS_ID = r"A[KS]IA[A-Z2-7]{16}(?![\w+/=-])"
 # A quoted value ends at its quote.  Another one ends at white space, a quote, closing signs, a tag or the next name.
-QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\n]++|\\.){{1,200}}+(?={q})" for q in "\"'`")
-BARE = r"(?:[^\s\"'`&.,;)\]}<]++|[&.,;)\]}<]++(?![\s\"'`]|\z|/?[\w.-]{1,40}\s?[=:>])){1,200}+"
+QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\n]++|\\.)++(?={q})" for q in "\"'`")
+BARE = r"(?:[^\s\"'`&.,;)\]}<]++|[&.,;)\]}<]++(?![\s\"'`]|\z|/?[\w.-]{1,40}\s?[=:>]))++"
 ASSIGNED = (
     r"(?<=[=:>\s\"'`])(?<=(?i:" + NAMES + r")[\"'`]?[ \t]{0,3}(?::=|=>|==|=|:)[ \t]{0,3}[\"'`]?)(?!(?<=[=:])[=>])"
     rf"(?:{QUOTED}|{BARE})"
 )
+IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@\"'`<>]++(?=@)"
 # A run that begins with the name of a credential and "=" is left to its value.
-CANDIDATE = rf"(?:{ASSIGNED}|(?<![\w+/=-])(?![A-Za-z_-]*(?i:{NAMES})=)(?:{LONG_RUN}|{AWS_ID}))"
+CANDIDATE = rf"(?:{ASSIGNED}|{IN_ADDRESS}|(?<![\w+/=-])(?![A-Za-z_-]*(?i:{NAMES})=)(?:{LONG_RUN}|{AWS_ID}))"
 # Words before a value that name it a credential, or something harmless.
 CREDENTIAL = rf"(?i)({NAMES})\W{{0,6}}$"
 HARMLESS = r"(?i)(sha\d*|md5|hash|digest|checksum|commit|uuid|etag|example|sample|phone|card|order|invoice)\W{0,6}$"
@@ -39,6 +41,7 @@ CHANGES = r"(?<=[0-9])[^0-9]|(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Za-z]"
 ALTERNATIONS = r"(?i)(?<=[aeiou])[b-df-hj-np-tv-z]"
 FEATURES = [
     "length", "digits", "changes", "alternations", "distinct", "covered", "test_path", "assigned", "quoted", "credential", "harmless",
+    "in_address",
 ]
 # Findings of each label in the documents that the forest is fitted on at most, and dictionary words.
 SAMPLE = 10_000
@@ -89,10 +92,11 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "quoted": (F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]")).cast("double"),
         "credential": flag("before", CREDENTIAL),
         "harmless": flag("before", HARMLESS),
+        "in_address": (flag("before", "://[^\\s/:@]*:$") * flag("after", "^@")),
     })
 
 
-def example_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
     """Made-up labelled findings in common forms, so that both classes are known on any corpus."""
     key = F.sha2(F.concat(F.lit("example "), F.col("id").cast("string")), 256)
     digits = F.regexp_replace(key, "[^0-9]", "")
@@ -108,9 +112,10 @@ def example_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
         (F.substring(mixed, 1, 10), "password: ", 1), (signs, "password = \"", 1), (F.substring(letters, 1, 24), "api_key=", 1),
         (F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), "aws access key ", 1),
         (plain, "password: ", 0), (plain, "token = \"", 0),
+        (F.substring(mixed, 1, 11), "store://app:", 1), (signs, "store://app:", 1), (plain, "store://app:", 0),
     ]
     value, before, label = (F.element_at(F.array(*(F.lit(f[i]) if i else f[i] for f in forms)), (F.col("id") % len(forms) + 1).cast("int")) for i in range(3))
-    after = F.when(before.endswith("\""), "\"").otherwise(" ")
+    after = F.when(before.endswith("\""), "\"").when(before.endswith("app:"), "@host").otherwise(" ")
     return spark.range(rows).select(value.alias("value"), before.alias("before"), after.alias("after"), F.lit("").alias("path"), label.cast("double").alias("label"))
 
 
@@ -133,7 +138,8 @@ def train(labelled: DataFrame, examples: DataFrame, dictionary: list[str]) -> Ra
     one = [distinct.where(f"label = {c}").orderBy(F.xxhash64("value"), "value").limit(SAMPLE) for c in (0, 1)]
     sample = examples.select(names).union(one[0]).union(one[1])
     alone = sample.withColumns({"before": F.lit(""), "after": F.lit(""), "path": F.lit("")})
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features(sample.union(alone), dictionary))
+    rows = written(examples.sparkSession, features(sample.union(alone), dictionary).select(*FEATURES, "label"), "secret-examples")
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     return RandomForestClassifier(numTrees=40, maxDepth=7, seed=7).fit(rows.select("features", "label"))
 
 
@@ -145,12 +151,14 @@ def judged(found: DataFrame, dictionary: list[str], forest: RandomForestClassifi
 
 
 def _scan(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows with candidates, under a ``row`` key, and their judged findings."""
+    """Rows with candidates, whole in ``document`` and under a ``row`` key, and their judged findings."""
     spark = documents.sparkSession
-    hits = documents.where(F.col("text").rlike(CANDIDATE)).withColumn("row", F.monotonically_increasing_id())
+    path = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in documents.columns else F.lit("")
+    hits = documents.where(F.col("text").rlike(CANDIDATE)).select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"), path.alias("path")
+    )
     hits = written(spark, hits, "secret-candidates")
-    path = F.coalesce(F.col("source"), F.lit("")) if "source" in documents.columns else None
-    found = written(spark, findings(hits, path), "secret-findings")
+    found = written(spark, findings(hits.select("row", "document.text", "path"), F.col("path")), "secret-findings")
     dictionary = frequent_words(documents)
     forest = train(labelled_findings(found), example_findings(spark), dictionary)
     return hits, written(spark, judged(found, dictionary, forest), "secret-verdicts")
@@ -164,7 +172,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     no rows; repeated rows repeat their findings.
     """
     hits, verdicts = _scan(documents.select("doc_id", "text", *(c for c in documents.columns if c == "source")))
-    return verdicts.join(hits.select("row", "doc_id"), "row").select(
+    return verdicts.join(hits.select("row", "document.doc_id"), "row").select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "is_secret"
     )
 
@@ -173,7 +181,8 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by a mark; all rows and columns stay.
 
     Only rows with candidates are joined with their findings; the others pass
-    through unshuffled.
+    through unshuffled.  Columns of any name are kept as they are; null and empty
+    texts stay, and an empty table gives no rows.
     """
     plain = documents.where(F.coalesce(~F.col("text").rlike(CANDIDATE), F.lit(True)))
     hits, verdicts = _scan(documents)
@@ -187,4 +196,5 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
                 cast(s.start - if(i = 0, 0, spans[i - 1].end) as int)), '{MARK}')), ''),
             substring(text, cast(spans[size(spans) - 1].end + 1 as int))) end"""
     )
-    return plain.unionByName(hits.join(spans, "row", "left").withColumn("text", text).select(*documents.columns))
+    masked = hits.select("row", "document", "document.text").join(spans, "row", "left").select("document", text.alias("text"))
+    return plain.union(masked.select(*("text" if c == "text" else F.col(f"document.`{c}`") for c in documents.columns)))

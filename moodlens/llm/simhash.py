@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.operators.components import connected_components
+from moodlens.llm.components import connected_components
 from moodlens.session import ship_package, written
 
 BITS = 64
@@ -49,16 +49,16 @@ def fingerprint(text: str | None, words_per_shingle: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` of every row; only ``doc_id`` and ``text`` are read."""
+    """``doc_id``, signed 64-bit ``fp`` and ``text_hash`` of every row; only ``doc_id`` and ``text`` are read."""
     ship_package(documents.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fps = np.array([fingerprint(t, words_per_shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fp": fps.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fp": fps.view(np.int64), "text_hash": batch["text_hash"]})
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text"))
-    return rows.mapInPandas(run, "doc_id long, fp long")
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text"), F.xxhash64("text").alias("text_hash"))
+    return rows.mapInPandas(run, "doc_id long, fp long, text_hash long")
 
 
 def covering_masks(radius: int = 3, level: int = 0) -> list[int]:
@@ -145,8 +145,9 @@ def _forest(members: np.ndarray, radius: int) -> np.ndarray:
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
     """Near-duplicate component of every document.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest ``doc_id`` reachable over links of at most ``radius`` differing bits.
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, the
+    smallest ``doc_id`` reachable over links of at most ``radius`` differing bits,
+    and ``text_hash``, the text's XXH64, which tells rows of one id apart.
     Null and wordless texts have fingerprint zero and link like any other.  Rows
     of equal id or text each give a row; a null id gives a row but never names a
     component.  An empty table gives no rows.
@@ -161,5 +162,5 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, radius: in
     names = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
     labels = rooted.join(names, "root").select("fp", "component_id")
     return docs.join(labels, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )

@@ -117,14 +117,17 @@ def shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
             shared = ~first | np.append(~first[1:], False)
             bucket = keys % np.uint64(buckets)
             order = np.flatnonzero(first)[np.argsort(bucket[first], kind="stable")]
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             known = np.array([keys[shared].astype(np.int64), ids[owner[shared]]])
-            for b in range(buckets):
-                own = order[cuts[b] : cuts[b + 1]]
-                yield pd.DataFrame({
-                    "bucket": [b], "pairs": [pairs[own].tobytes()], "ids": [ids.tobytes()],
-                    "known": [known[:, b::buckets].tobytes()],
-                })
+            used, cuts = np.unique(bucket[order], return_index=True)
+            cuts = np.append(cuts, len(order))
+            rows = []
+            for i, b in enumerate(used.tolist()):
+                own = order[cuts[i] : cuts[i + 1]]
+                # A bucket gets the ids of its own keys only, so what is sent grows with the keys.
+                members, at = np.unique(owner[own], return_inverse=True)
+                numbered = keys[own] << np.uint64(20) | at.astype(np.uint64)
+                rows.append((b, numbered.tobytes(), ids[members].tobytes(), known[:, i :: len(used)].tobytes()))
+            yield pd.DataFrame(rows, columns=["bucket", "pairs", "ids", "known"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         pairs = [np.frombuffer(p, np.uint64) for p in group["pairs"]]
@@ -299,8 +302,8 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("digest", digest).join(bounded_broadcast(copies, MAX_COPIES), ["mark", "digest"], "left").drop("digest")
 
 
-def repeated_strings(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``removed``: starts and numbers of strings that a smaller id also has.
+def repeated_strings(documents: DataFrame, name: str = "removed") -> DataFrame:
+    """``documents`` with ``name``: starts and numbers of strings that a smaller id also has.
 
     A null text counts as empty.  A null id counts as larger than all others, and
     rows of equal id never repeat each other.  Texts shorter than ``LENGTH`` bytes
@@ -350,9 +353,15 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     )
     covered = written(spark, covered.union(whole), "removed-strings")
     discard(spark, cut, owners)
-    keyed = documents.withColumns({"_id": number, "_mark": F.xxhash64(body)})
-    found = covered.dropDuplicates(["id", "mark"]).toDF("_id", "_mark", "removed")
-    return keyed.join(found, ["_id", "_mark"], "left").drop("_id", "_mark")
+    found = covered.dropDuplicates(["id", "mark"]).select("id", "mark", F.col("removed").alias(name))
+    return documents.join(found, (number == found["id"]) & (F.xxhash64(body) == found["mark"]), "left").select(
+        *(documents[f"`{c}`"] for c in documents.columns), found[name]
+    )
+
+
+def free_name(rows: DataFrame) -> str:
+    """A column name that ``rows`` does not use."""
+    return "_" + max(map(str.lower, rows.columns), key=len)
 
 
 def keep_rest(text: bytes, removed: list | None) -> tuple[bytes, int]:
@@ -387,13 +396,15 @@ def repeat_report(documents: DataFrame) -> DataFrame:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``; all rows and columns stay.
 
-    A character that a cut splits goes as a whole.
+    A character that a cut splits goes as a whole.  Columns of any name are kept as
+    they are; an empty table gives no rows.
     """
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([keep_rest(t.encode(), r)[0].decode("utf-8", "ignore") for t, r in zip(text, removed)], dtype=object)
 
-    found = repeated_strings(documents)
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest(F.coalesce("text", F.lit("")), "removed"))
+    strings = free_name(documents)
+    found = repeated_strings(documents, strings)
+    text = F.when(F.col(strings).isNull(), F.col("text")).otherwise(rest(F.coalesce("text", F.lit("")), strings))
     return found.withColumn("text", text).select(*documents.columns)

@@ -10,6 +10,7 @@ every text.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import chain, zip_longest
@@ -199,6 +200,20 @@ def _windows(row: np.ndarray) -> np.ndarray:
     return padded[np.array(starts)[:, None] + np.arange(WINDOW)]
 
 
+def starting_network(rng: np.random.Generator) -> Network:
+    """An untrained network; its head gives every text one half."""
+
+    def start(*shape: int) -> np.ndarray:
+        return rng.normal(0, shape[-2] ** -0.5 if len(shape) > 1 else 0.1, shape).astype(np.float32)
+
+    table = rng.normal(0, 0.3, (BUCKETS + 1, WIDTH)).astype(np.float32)
+    table[BUCKETS] = 0
+    return Network(
+        table, start(2, WIDTH, 3 * HIDDEN), start(2, HIDDEN, 3 * HIDDEN), np.zeros((2, 3 * HIDDEN), np.float32),
+        start(2 * HIDDEN), np.append(start(2 * HIDDEN), 0).astype(np.float32), np.zeros(4),
+    )
+
+
 def train(texts: Sequence[str | None], labels: Sequence[int], share: float = 0.5, epochs: int = 20, batch: int = 128, seed: int = 7) -> Network:
     """Fit the network on windows that carry their text's label, then the document head.
 
@@ -210,14 +225,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], share: float = 0.5
     vocabulary, rows = _numbered([text_words(t) for t in texts])
     y = np.array(labels, np.float32)
 
-    def start(*shape: int) -> np.ndarray:
-        return rng.normal(0, shape[-2] ** -0.5 if len(shape) > 1 else 0.1, shape).astype(np.float32)
-
-    net = Network(
-        rng.normal(0, 0.3, (BUCKETS + 1, WIDTH)).astype(np.float32) * (np.arange(BUCKETS + 1) < BUCKETS)[:, None].astype(np.float32), start(2, WIDTH, 3 * HIDDEN), start(2, HIDDEN, 3 * HIDDEN),
-        np.zeros((2, 3 * HIDDEN), np.float32), start(2 * HIDDEN), np.append(start(2 * HIDDEN), 0).astype(np.float32),
-        np.zeros(4),
-    )
+    net = starting_network(rng)
     mean, spread = ([np.zeros_like(a) for a in net[:-1]] for _ in range(2))
     cut = [_windows(r) for r in rows]
     step = 0
@@ -315,8 +323,8 @@ class Scorer:
         return 1 / (1 + np.exp(-np.array(found, float)))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str | None], list[int]]:
-    """Up to ``SAMPLE`` labelled texts of each class, chosen by a hash of the text's id.
+def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of up to ``SAMPLE`` labelled texts of each class, chosen by a hash of the text's id.
 
     All of them together have at most ``SAMPLE_CHARS`` characters.  Both classes
     take turns, and a text that does not fit is passed over, so that a very long
@@ -332,19 +340,29 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str |
     for r in chain.from_iterable(zip_longest(*([r for r in sizes if r["toxic"] == c] for c in (0, 1)))):
         if r and total + r["size"] <= SAMPLE_CHARS:
             total += r["size"]
-            fitting.append(r["doc_id"])
-    rows = sample.where(F.col("doc_id").isin(fitting)).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return [r["text"] for r in rows], [r["toxic"] for r in rows]
+            fitting.append((r["doc_id"], r["toxic"]))
+    # As many rows as the sample has texts.
+    fitting = documents.sparkSession.createDataFrame(fitting, "doc_id long, toxic int")
+    return documents.select("doc_id", "text").join(F.broadcast(fitting), "doc_id")
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> Network:
-    """The network trained on a bounded sample of the labelled documents."""
-    texts, toxic = labelled_sample(documents, labels)
-    if len(set(toxic)) < 2:
-        raise ValueError("training needs labelled texts of both classes")
+    """The network trained on a bounded sample of the labelled documents.
+
+    Training runs in one task, so the driver holds the weights only.  Labels of one
+    class, or none, teach nothing: every text then scores one half.
+    """
+    ship_package(documents.sparkSession)
     share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
-    return train(texts, toxic, share)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=["doc_id", "text", "toxic"]), *batches])
+        rows = rows.assign(text=rows["text"].where(rows["text"].notna(), None)).sort_values(["doc_id", "text"], na_position="first")
+        if rows["toxic"].nunique() == 2:
+            yield pd.DataFrame({"weights": [pickle.dumps(tuple(train(rows["text"].tolist(), rows["toxic"].tolist(), share)))]})
+
+    trained = labelled_sample(documents, labels).repartition(1).mapInPandas(learn, "weights binary").first()
+    return Network(*pickle.loads(trained["weights"])) if trained else starting_network(np.random.default_rng(7))
 
 
 def score_documents(documents: DataFrame, network: Network) -> DataFrame:

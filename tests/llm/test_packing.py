@@ -47,6 +47,7 @@ def test_pieces_hold_the_librarys_ids(spark):
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = [(i, "some words go here " * (i % 9), "x") for i in range(60)]
     rows += [(100, None, "x"), (101, "", "x"), (3, rows[3][1], "x"), (102, "long text " * 400, "x"), (None, "no id", "x")]
+    rows += [(9001, "one<|endoftext|>two", "x"), (9002, "<|endoftext|>", "x"), (9003, "a <|endoftext|><|endoftext|> b", "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, length string")
     got = packing.pack_documents(df, os.path.join(folder, "byte_bpe_50k.tiktoken"), Capacity(64, 64, 64 * 64)).collect()
     sequences, texts = {}, {}

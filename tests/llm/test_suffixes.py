@@ -63,7 +63,7 @@ def test_removed_passages_match_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, suffixes.repeat_report(df).collect()), key=str) == brute(rows)
     monkeypatch.setattr(suffixes, "CROWDED", 3)
     assert sorted(map(tuple, suffixes.repeat_report(df).collect()), key=str) == brute(rows)
-    kept = suffixes.without_repeats(df.drop("removed")).collect()
+    kept = suffixes.without_repeats(df).collect()
     assert {r.doc_id for r in kept} == {i for i, _ in rows} and len(kept) == len(rows)
     assert next(r.text for r in kept if r.doc_id == 2004) == "" and next(r.text for r in kept if r.doc_id == 2000) is None
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from moodlens.llm import toxicity
+from moodlens.llm.jobs import toxic_documents
 
 
 def corpus(n, seed):
@@ -63,8 +64,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
     held = [(r.score >= 0.7) == labels[r.doc_id] for r in got if r.doc_id is not None and r.doc_id < 900 and r.doc_id % 4 == 0]
     assert np.mean(held) > 0.93
     assert toxicity.score_documents(df.where("false"), net).count() == 0
-    with pytest.raises(ValueError):
-        toxicity.fit(df, marks.where("toxic = 0"))
+    for few in (marks.where("toxic = 0"), marks.where("false")):
+        taught_nothing = toxicity.fit(df, few)
+        assert {r.score for r in toxicity.score_documents(df, taught_nothing).limit(9).collect()} == {0.5}
 
 
 def test_very_long_texts_do_not_end_the_sample(spark, monkeypatch):
@@ -72,4 +74,13 @@ def test_very_long_texts_do_not_end_the_sample(spark, monkeypatch):
     texts = ["word " * (1200 if i % 10 == 0 else 20) for i in range(40)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     marks = spark.createDataFrame([(i, i // 20) for i in range(40)], "doc_id long, toxic int")
-    assert toxicity.labelled_sample(df, marks) == (["word " * 20] * 36, [0] * 18 + [1] * 18)
+    sample = sorted((r.toxic, r.text) for r in toxicity.labelled_sample(df, marks).collect())
+    assert sample == [(0, "word " * 20)] * 18 + [(1, "word " * 20)] * 18
+
+
+def test_job_over_empty_tables_and_rows_without_id(spark, tmp_path):
+    for name, rows, marks in (("none", [], []), ("some", [(None, "a text"), (1, None)], [(1, 1)])):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(marks, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        got = toxic_documents(spark, f"{tmp_path}/{name}").collect()
+        assert len(got) == len(rows) and all(r.held_out is not None and r.predicted == 0 for r in got)
