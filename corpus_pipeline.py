@@ -16,6 +16,9 @@ from moodlens.llm import packing, secrets, simhash, suffixes, toxicity
 from moodlens.session import written
 
 
+KEY = "_text_hash"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity, by a network fitted on the labelled ones."""
     network = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -25,12 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of the smallest id in each group of near copies.
 
-    Of rows with one id, one stays.  Rows without an id cannot be named by a
-    group and stay as they are.
+    Of rows with one id and one fingerprint, one stays; unrelated texts under one
+    id all stay.  Rows without an id cannot be named by a group and stay as they are.
     """
     groups = simhash.near_duplicates(docs, words_per_shingle=3, radius=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = groups.where("doc_id = component_id").groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("text_hash"))
+    same = (docs["doc_id"] == first["doc_id"]) & (F.xxhash64(docs["text"]) == first["text_hash"])
+    kept = docs.join(first, same, "left_semi").withColumn(KEY, F.xxhash64("text")).dropDuplicates(["doc_id", KEY]).drop(KEY)
     return kept.unionByName(docs.where("doc_id is null"))
 
 
