@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.operators.daily import sentiment_days
-from moodlens.session import checkpoint_root
+from moodlens.session import checkpoint_root, table_state
 from moodlens.sources.fills import clean_trades, read_fills
 from moodlens.sources.sentiment import clean_sentiment_index, read_sentiment_raw
 
@@ -37,6 +37,11 @@ def raw_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sentiment_raw(spark, table_path(data_dir, SENTIMENT_TABLE))
 
 
+def state(spark: SparkSession, data_dir: str) -> tuple:
+    """A stamp of both raw tables: results kept under it are of the present files."""
+    return data_dir, *(table_state(spark, table_path(data_dir, name)) for name in (SENTIMENT_TABLE, FILLS_TABLE))
+
+
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The what-if scenarios to score."""
     checkpoint_root(spark)

@@ -1,8 +1,8 @@
 """Trader segmentation jobs over the active accounts.
 
-The k-means clustering is computed once per Spark application and data folder
-and checkpointed, so the summary, persona, silhouette and box-plot jobs describe
-the same clustering.
+The k-means clustering is computed once per Spark application and state of the
+raw tables, and checkpointed, so the summary, persona, silhouette and box-plot jobs describe
+the same clustering; new files in the folder lead to a new one.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class Segmentation:
     density: DataFrame | None = None  # account, is_core, cluster
 
 
-_SEGMENTED: dict[tuple[str, str], Segmentation] = {}
+_SEGMENTED: dict[tuple, Segmentation] = {}
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
     """The k-means segmentation of this folder's active accounts, computed once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, *inputs.state(spark, data_dir))
     seg = _SEGMENTED.get(key)
     if seg is None:
         profiles = _profiles(spark, data_dir).checkpoint()

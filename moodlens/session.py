@@ -81,6 +81,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A stamp of a Parquet table's files: it changes when a file is added, removed or written anew."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(path).select(file.alias("file")).distinct()
+    return tuple(files.agg(F.count("*"), F.coalesce(F.sum(F.col("file").cast("decimal(38,0)")), F.lit(0))).first())
+
+
 # A dimension keyed by calendar date has at most one row per day; this bound
 # (about 270 years of days) is far above any real index and far below what a
 # broadcast can carry.
