@@ -8,28 +8,37 @@ broadcast list of days), and the new rows are appended to those partitions
 alone.  Merging the same export twice adds nothing, and the order of merges does
 not matter.
 
-The daily and day-feature tables are partitioned by month (a day partition
-would hold one small row).  The daily table is refreshed by recomputing only the
-touched days from the merged trade table; the other days of the touched months
-are carried over unchanged and only those months are overwritten.  The
-day-feature table depends on earlier rows through its moving windows, so it is
-rewritten from the earliest touched day onward, reading only the 29 joined rows
-before that day as window context.
-
-Every table written here is first cut from its lineage with ``checkpoint()``,
-so a job never overwrites files it is still reading.
+The other tables change through :class:`moodlens.sources.versions.VersionedTable`:
+new content is written beside the old and takes its place at once, so a job that
+stops halfway loses nothing and is repeated as a whole.  The daily and day-feature
+tables are partitioned by month (a day partition would hold one small row).  A
+refresh recomputes only the touched days and carries over the rest of their
+months.  Day features depend on earlier rows through their moving windows, so they
+are rewritten from the earliest touched day onward, reading only the 29 joined
+rows before that day as window context.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.operators.daily import DAILY_COLUMNS, DAY_FEATURE_COLUMNS, daily_metrics, day_features
+from moodlens.operators.daily import (
+    DAILY_COLUMNS,
+    DAY_FEATURE_COLUMNS,
+    daily_metrics,
+    day_features,
+    enrich_trades,
+    join_daily_sentiment,
+    sentiment_days,
+)
 from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, checkpoint_root, path_exists
 from moodlens.sources.fills import TRADE_COLUMNS, keyed_trades, quarantine
+from moodlens.sources.sentiment import INDEX_COLUMNS, SentimentLoad, upsert_sentiment_index
+from moodlens.sources.versions import VersionedTable
 
 # Rows before the first rewritten day that the longest window (30 rows) needs.
 WINDOW_CONTEXT_ROWS = 29
@@ -47,15 +56,6 @@ class MergeResult:
     touched_dates: DataFrame  # one column ``date``: all days of the export
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
 def merge_fill_export(
     spark: SparkSession, table_path: str, new_raw: DataFrame, quarantine_path: str | None = None
 ) -> MergeResult:
@@ -89,70 +89,99 @@ def merge_fill_export(
     return MergeResult(added=fresh, touched_dates=touched)
 
 
-def refresh_daily_table(
-    spark: SparkSession, table_path: str, touched_dates: DataFrame, daily_path: str
-) -> None:
-    """Recompute the touched days' metrics; overwrite only the months holding them."""
-    days = bounded_broadcast(touched_dates.select("date").distinct(), MAX_DAY_ROWS)
-    trades = spark.read.parquet(table_path)
-    if MONTH in trades.columns:
-        # A month-partitioned trade table is pruned to the touched months first.
-        months = bounded_broadcast(days.select(month_of().alias(MONTH)).distinct(), MAX_DAY_ROWS)
-        trades = trades.join(months, MONTH)
-    trades = trades.join(days, "date")
-    fresh = daily_metrics(trades).select(*DAILY_COLUMNS).withColumn(MONTH, month_of())
-    if path_exists(spark, daily_path):
-        months = bounded_broadcast(days.select(month_of().alias(MONTH)).distinct(), MAX_DAY_ROWS)
-        kept = (
-            spark.read.parquet(daily_path)
-            .join(months, MONTH)
-            .join(days, "date", "left_anti")
-            .select(*DAILY_COLUMNS, MONTH)
-        )
-        fresh = kept.unionByName(fresh)
-    fresh = fresh.checkpoint()
-    if fresh.isEmpty():
+def _values(rows: DataFrame, key: Column) -> list[str]:
+    """The distinct partitions of some days or buckets, as text."""
+    return [r[0] for r in rows.select(key.cast("string")).distinct().collect()]
+
+
+def refresh_daily_table(spark: SparkSession, trades: DataFrame, touched_dates: DataFrame, daily: VersionedTable) -> None:
+    """Recompute the touched days' metrics from all ``trades`` of these days; replace only the months holding them.
+
+    ``trades`` may have a ``month`` partition column, which is then used to read less.
+    """
+    dates = touched_dates.select("date").distinct()
+    days = bounded_broadcast(dates, MAX_DAY_ROWS)
+    months = _values(dates, month_of())
+    if not months:
         return
-    _dynamic_overwrite(fresh, daily_path, MONTH)
+    if MONTH in trades.columns:
+        trades = trades.where(F.col(MONTH).isin(months))
+    fresh = daily_metrics(trades.join(days, "date")).select(*DAILY_COLUMNS)
+    if daily.exists():
+        fresh = daily.read(months).join(days, "date", "left_anti").select(*DAILY_COLUMNS).unionByName(fresh)
+    daily.replace(fresh, month_of(), months)
 
 
-def refresh_day_table(
-    spark: SparkSession, daily_path: str, index: DataFrame, day_path: str, since
-) -> None:
-    """Rewrite the day-feature table from ``since`` onward (None: rewrite it all)."""
-    idx = bounded_broadcast(index.select("date", "value", "classification"), MAX_DAY_ROWS)
-    joined = spark.read.parquet(daily_path).select(*DAILY_COLUMNS).join(idx, "date")
+def _rewritten_days(joined: DataFrame, since: date | None) -> DataFrame:
+    """Day features from ``since`` on, read from as few of the ``joined`` rows as the windows need."""
     if since is not None:
-        context = (
-            joined.where(F.col("date") < F.lit(since))
-            .select("date")
-            .orderBy(F.desc("date"))
-            .limit(WINDOW_CONTEXT_ROWS)
-            .agg(F.min("date"))
-            .first()[0]
-        )
-        start = context if context is not None else since
+        before = joined.where(F.col("date") < F.lit(since)).select("date").orderBy(F.desc("date")).limit(WINDOW_CONTEXT_ROWS)
+        start = before.agg(F.min("date")).first()[0] or since
         joined = joined.where(F.col("date") >= F.lit(start))
-    feats = day_features(joined).select(*DAY_FEATURE_COLUMNS)
-    if since is not None:
-        feats = feats.where(F.col("date") >= F.lit(since))
-    feats = feats.withColumn(MONTH, month_of())
-    rewrite_all = since is None or not path_exists(spark, day_path)
-    if not rewrite_all:
-        first_month = since.strftime("%Y-%m")
-        kept = (
-            spark.read.parquet(day_path)
-            .where((F.col(MONTH) == first_month) & (F.col("date") < F.lit(since)))
-            .select(*DAY_FEATURE_COLUMNS, MONTH)
-        )
-        feats = kept.unionByName(feats)
-    fresh = feats.checkpoint()
-    if fresh.isEmpty():
+    features = day_features(joined).select(*DAY_FEATURE_COLUMNS)
+    return features if since is None else features.where(F.col("date") >= F.lit(since))
+
+
+def _replace_days(features: DataFrame, day_table: VersionedTable, since: date | None) -> None:
+    """Put ``features`` in place of the day table's rows from ``since`` on."""
+    if since is None or not day_table.exists():
+        day_table.replace(features, month_of())
         return
-    if rewrite_all:
-        fresh.write.mode("overwrite").partitionBy(MONTH).parquet(day_path)
-    else:
-        _dynamic_overwrite(fresh, day_path, MONTH)
+    present = day_table.read().select(*DAY_FEATURE_COLUMNS)
+    months = set(_values(present.where(F.col("date") >= F.lit(since)), month_of())) | set(_values(features, month_of())) | {since.strftime("%Y-%m")}
+    kept = day_table.read(months).select(*DAY_FEATURE_COLUMNS).where(F.col("date") < F.lit(since))
+    day_table.replace(kept.unionByName(features), month_of(), months)
+
+
+def refresh_day_table(spark: SparkSession, daily: VersionedTable, index: DataFrame, day_table: VersionedTable, since: date | None) -> None:
+    """Rewrite the day-feature table from ``since`` onward (None: rewrite it all)."""
+    joined = join_daily_sentiment(daily.read().select(*DAILY_COLUMNS), index)
+    _replace_days(_rewritten_days(joined, since).checkpoint(), day_table, since)
+
+
+@dataclass
+class IndexedTables:
+    """Tables that hold index scores: the index itself, the day features and the tagged trades."""
+
+    index: VersionedTable
+    days: VersionedTable
+    trades: VersionedTable
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str) -> IndexedTables:
+        return cls(*(VersionedTable(spark, f"{folder}/{name}") for name in ("index", "days", "trades")))
+
+    def build(self, trades: DataFrame, index: DataFrame) -> None:
+        """Write all three tables from whole inputs; the trades have a partition for each day."""
+        self.days.replace(sentiment_days(trades, index).select(*DAY_FEATURE_COLUMNS), month_of())
+        self.trades.replace(enrich_trades(trades, index), F.col("date"))
+        self.index.replace(index.select(*INDEX_COLUMNS), F.lit("all"))
+
+    def correct(self, batch: DataFrame) -> SentimentLoad:
+        """Bring all tables up to date with newly published or corrected index rows.
+
+        Only trades of days whose score or band changed are tagged anew, and day
+        features are rewritten from the earliest such day.  The index table is
+        replaced last: if the job stops before that, the same days still count as
+        changed when it runs again.  Applying a batch twice changes nothing.
+        """
+        known = self.index.read()
+        load = upsert_sentiment_index(known, batch)
+        index = load.index.select(*INDEX_COLUMNS).checkpoint()
+        changed = index.subtract(known.select(*INDEX_COLUMNS)).select("date").checkpoint()
+        since = earliest_date(changed)
+        if since is None:
+            return load
+        dates = _values(changed, F.col("date"))
+        own = self.trades.read(dates).drop("value", "classification", "profitable_trade")
+        tagged = enrich_trades(own, index)
+        self.trades.replace(tagged, F.col("date"), dates)
+        # A day that had no score is not in the day table yet; its metrics come from its trades.
+        present = self.days.read().select(*DAILY_COLUMNS).join(bounded_broadcast(changed, MAX_DAY_ROWS), "date", "left_anti")
+        metrics = present.unionByName(daily_metrics(own).select(*DAILY_COLUMNS))
+        _replace_days(_rewritten_days(join_daily_sentiment(metrics, index), since).checkpoint(), self.days, since)
+        self.index.replace(index, F.lit("all"))
+        return load
 
 
 def earliest_date(dates: DataFrame):

@@ -7,16 +7,16 @@ bounds each micro-batch) and handles each micro-batch in ``foreachBatch``:
 1. rows with a missing or invalid time are written to the quarantine, in a
    folder named by the batch id, so a replayed batch overwrites its own output;
 2. valid rows are fingerprinted (``fill_key``); the fills whose (day, key) no
-   earlier batch has loaded are the batch's *new* fills.  They are appended to
-   the month-partitioned trade table, tagged with the batch id (a batch touches
-   few months, so it writes few files, and reads prune to the touched months);
+   earlier batch has loaded are the batch's *new* fills.  They are written to the
+   batch's own folder of the trade table, by month, so that reads prune to the
+   touched months;
 3. the job's own table is brought up to date from the new fills.
 
 Progress lives in the query's checkpoint folder, so a stopped job resumes from
 the first unfinished batch.  A batch that was cut short is replayed with the
-same id: it recomputes the same new fills (rows tagged with its own id are not
-counted as earlier), and each write is skipped when that batch's rows are
-already there, so the replay neither loses nor repeats rows.
+same id and finds the same new fills.  It writes its own folders anew, whatever
+part of them was there, and tables that many batches change are versioned, so
+the replay neither loses nor repeats rows.
 
 The trade table is the de-duplication state: it is bounded by the data itself,
 not by a watermark, which is why no late fill is ever dropped.
@@ -30,11 +30,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from moodlens.operators.daily import ENRICHED_COLUMNS
 from moodlens.operators.incremental import MONTH, month_of, refresh_daily_table
 from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, checkpoint_root, path_exists
 from moodlens.sources.fills import TRADE_COLUMNS, keyed_trades, quarantine
+from moodlens.sources.versions import VersionedTable
 
 # Accounts are spread over this many partitions of the account table, so an
 # update rewrites only the buckets of the accounts it touches.
@@ -53,36 +55,22 @@ class FillStream:
         self.output = f"{root}/output"
         self.progress = f"{root}/progress"
 
-    def _has_batch(self, path: str, batch_id: int, months: DataFrame | None = None) -> bool:
-        if not path_exists(self.spark, path):
-            return False
-        table = self.spark.read.parquet(path)
-        if months is not None:
-            table = table.join(months, MONTH)
-        return not table.where(F.col("batch") == batch_id).isEmpty()
+    def loaded(self) -> DataFrame:
+        """All trades of all batches, with their ``month`` and ``batch``."""
+        return self.spark.read.schema(self.schema).parquet(self.trades)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Quarantine bad rows, append the new fills; returns them (checkpointed)."""
-        spark = self.spark
+        """Quarantine bad rows, store the new fills; returns them (checkpointed)."""
         raw = batch.checkpoint()
         quarantine(raw).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        keyed = keyed_trades(raw).dropDuplicates(["date", "fill_key"]).withColumn(MONTH, month_of("date"))
-        months = bounded_broadcast(keyed.select(MONTH).distinct(), MAX_DAY_ROWS)
-        if path_exists(spark, self.trades):
-            earlier = (
-                spark.read.parquet(self.trades)
-                .join(months, MONTH)
-                .where(F.col("batch") < batch_id)
-                .select("date", "fill_key")
-            )
+        keyed = keyed_trades(raw).dropDuplicates(["date", "fill_key"]).select("fill_key", *TRADE_COLUMNS, month_of("date").alias(MONTH))
+        self.schema = StructType([*keyed.schema.fields, StructField("batch", LongType())])
+        if path_exists(self.spark, self.trades):
+            months = bounded_broadcast(keyed.select(MONTH).distinct(), MAX_DAY_ROWS)
+            earlier = self.loaded().where(F.col("batch") < batch_id).join(months, MONTH).select("date", "fill_key")
             keyed = keyed.join(earlier, ["date", "fill_key"], "left_anti")
-        added = (
-            keyed.select("fill_key", *TRADE_COLUMNS, MONTH)
-            .withColumn("batch", F.lit(batch_id))
-            .checkpoint()
-        )
-        if not self._has_batch(self.trades, batch_id, months):
-            added.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.trades)
+        added = keyed.checkpoint()
+        added.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.trades}/batch={batch_id}")
         return added
 
     def run(
@@ -127,13 +115,14 @@ def daily_metrics_stream(spark: SparkSession, source_dir: str, schema, state_dir
     """Keep the daily metrics table current; returns its path.
 
     The days that received new fills are recomputed from the trade table and
-    their months overwritten in place; other days keep their rows.
+    their months replaced; other days keep their rows.
     """
     fs = FillStream(spark, state_dir)
+    daily = VersionedTable(spark, fs.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = fs.absorb(batch, batch_id)
-        refresh_daily_table(spark, fs.trades, added.select("date").distinct(), fs.output)
+        refresh_daily_table(spark, fs.loaded(), added.select("date"), daily)
 
     fs.run(source_dir, schema, handle, **run)
     return fs.output
@@ -148,6 +137,7 @@ def account_totals_stream(spark: SparkSession, source_dir: str, schema, state_di
     does not change a total.
     """
     fs = FillStream(spark, state_dir)
+    totals = VersionedTable(spark, fs.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = fs.absorb(batch, batch_id)
@@ -157,39 +147,16 @@ def account_totals_stream(spark: SparkSession, source_dir: str, schema, state_di
             F.sum("size_usd").alias("vol"),
             F.max("ts").alias("last"),
         )
-        delta = delta.select(
-            F.pmod(F.xxhash64("account"), F.lit(ACCOUNT_BUCKETS)).alias("bucket"),
-            "account",
-            "pnl",
-            "n",
-            "vol",
-            "last",
-            F.lit(batch_id).alias("batch"),
-        ).checkpoint()
-        if delta.isEmpty():
-            return
-        if path_exists(spark, fs.output):
-            current = spark.read.parquet(fs.output).join(
-                F.broadcast(delta.select("bucket").distinct()), "bucket"
-            )
-            if not current.where(F.col("batch") == batch_id).isEmpty():
-                return
-            both = current.select(*delta.columns).unionByName(delta)
-        else:
-            both = delta
+        delta = delta.withColumn("bucket", F.pmod(F.xxhash64("account"), F.lit(ACCOUNT_BUCKETS))).checkpoint()
+        buckets = [str(r["bucket"]) for r in delta.select("bucket").distinct().collect()]
+        last = totals.mark()
+        if not buckets or (last is not None and last >= batch_id):
+            return  # nothing new, or this batch is counted already
+        both = totals.read(buckets).unionByName(delta) if totals.exists() else delta
         folded = both.groupBy("bucket", "account").agg(
-            F.sum("pnl").cast("decimal(38,8)").alias("pnl"),
-            F.sum("n").alias("n"),
-            F.sum("vol").alias("vol"),
-            F.max("last").alias("last"),
-            F.max("batch").alias("batch"),
-        ).checkpoint()
-        (
-            folded.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(fs.output)
+            F.sum("pnl").cast("decimal(38,8)").alias("pnl"), F.sum("n").alias("n"), F.sum("vol").alias("vol"), F.max("last").alias("last")
         )
+        totals.replace(folded, F.col("bucket"), buckets, mark=batch_id)
 
     fs.run(source_dir, schema, handle, **run)
     return fs.output
@@ -197,7 +164,7 @@ def account_totals_stream(spark: SparkSession, source_dir: str, schema, state_di
 
 def read_account_totals(spark: SparkSession, path: str) -> DataFrame:
     """The account table in its published columns."""
-    return spark.read.parquet(path).select(
+    return VersionedTable(spark, path).read().select(
         "account",
         F.coalesce(F.col("pnl").cast("double"), F.lit(0.0)).alias("total_pnl"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("num_trades"),
@@ -215,9 +182,6 @@ def enriched_trades_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = fs.absorb(batch, batch_id)
-        months = bounded_broadcast(added.select(MONTH).distinct(), MAX_DAY_ROWS)
-        if fs._has_batch(fs.output, batch_id, months):
-            return
         out = added.join(idx, "date", "left").select(
             "account",
             "ts",
@@ -228,10 +192,9 @@ def enriched_trades_stream(
             F.coalesce((F.col("closed_pnl") > 0).cast("int"), F.lit(0)).alias("profitable_trade"),
             "value",
             "classification",
-            "batch",
             MONTH,
         )
-        out.write.mode("append").partitionBy(MONTH).parquet(fs.output)
+        out.write.mode("overwrite").partitionBy(MONTH).parquet(f"{fs.output}/batch={batch_id}")
 
     fs.run(source_dir, schema, handle, **run)
     return fs.output

@@ -323,6 +323,7 @@ def test_repeated_merge_changes_nothing_and_still_refreshes_its_days(spark, tmp_
     from builders import fills
 
     from moodlens.operators.incremental import merge_fill_export, refresh_daily_table
+    from moodlens.sources.versions import VersionedTable
 
     table, bad, daily = (str(tmp_path / name) for name in ("trades", "bad", "daily"))
     export = fills(spark, [("a", "09-01-2023 07:36", "BUY", 10.0, 1.0), ("b", "10-01-2023 07:36", "SELL", 5.0, 2.0),
@@ -331,5 +332,5 @@ def test_repeated_merge_changes_nothing_and_still_refreshes_its_days(spark, tmp_
     again = merge_fill_export(spark, table, export, bad)
     assert again.added.count() == 0
     assert spark.read.parquet(table).count() == 2 and spark.read.parquet(bad).count() == 2
-    refresh_daily_table(spark, table, again.touched_dates, daily)
-    assert spark.read.parquet(daily).count() == 2
+    refresh_daily_table(spark, spark.read.parquet(table), again.touched_dates, VersionedTable(spark, daily))
+    assert VersionedTable(spark, daily).read().count() == 2
