@@ -11,7 +11,7 @@ import os
 import pytest
 
 import oracle
-from moodlens.plans import days, evaluation, ingest, regimes, segments, strategies
+from moodlens.plans import days, evaluation, ingest, regimes, segments, strategies, traders
 
 JOBS = [
     (ingest.load_sentiment_index, ingest.LOAD_SENTIMENT_INDEX_SQL),
@@ -68,6 +68,9 @@ JOBS = [
     (days.account_day_sequences, days.ACCOUNT_DAY_SEQUENCES_SQL),
     (segments.standardized_account_features, segments.STANDARDIZED_ACCOUNT_FEATURES_SQL),
     (evaluation.sequence_split, evaluation.SEQUENCE_SPLIT_SQL),
+    (traders.trading_cost_by_regime, traders.TRADING_COST_BY_REGIME_SQL),
+    (traders.trader_skill_persistence, traders.TRADER_SKILL_PERSISTENCE_SQL),
+    (traders.trader_regime_contrasts, traders.TRADER_REGIME_CONTRASTS_SQL),
     (evaluation.scenario_regime_flags, evaluation.SCENARIO_REGIME_FLAGS_SQL),
 ]
 
