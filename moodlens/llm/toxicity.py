@@ -147,6 +147,15 @@ def _layer_gradients(x: np.ndarray, mask: np.ndarray, states: np.ndarray, keep:
     return dx, dstates
 
 
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``table`` that ``at`` names, repeats included."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    heads = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+    if len(heads):
+        table[at[heads]] += np.add.reduceat(rows[order], heads, axis=0)
+
+
 def gradients(net: Network, words: Sequence[str], windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
     """Mean log loss of the windows and its gradient; windows hold numbers of ``words``."""
     buckets, starts = word_buckets(words)
@@ -173,13 +182,13 @@ def gradients(net: Network, words: Sequence[str], windows: np.ndarray, labels: n
         dx, dstates[d] = _layer_gradients(xs[d], mask[order], net.states[d], keeps[d], part)
         at = ids[order].ravel()
         gates = np.zeros((len(words), 3 * HIDDEN), np.float32)
-        np.add.at(gates, at[at >= 0], dx.reshape(-1, 3 * HIDDEN)[at >= 0])
+        _add_rows(gates, at[at >= 0], dx.reshape(-1, 3 * HIDDEN)[at >= 0])
         dinputs[d], dbias[d] = vectors.T @ gates, gates.sum(axis=0)
         dvectors += gates @ net.inputs[d].T
     dtable = np.zeros_like(net.table)
     rows = np.repeat(dvectors / root, np.diff(starts, append=len(buckets)), axis=0)
     for column in buckets.T:
-        np.add.at(dtable, column, rows)
+        _add_rows(dtable, column, rows)
     dtable[BUCKETS] = 0
     dout = np.append(pooled.T @ dlogit, dlogit.sum())
     return loss, Network(dtable, dinputs, dstates, dbias, np.einsum("tb,tbh->h", dlook, both), dout, np.zeros_like(net.head))
@@ -246,7 +255,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], share: float = 0.5
                 v += 0.01 * (g * g - v)
                 a -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     scorer = Scorer(net)
-    x = np.stack([document_features(scorer.logits(words)) for words in map(text_words, texts)])
+    x = np.stack([document_features(logits) for logits in scorer.text_logits(texts)])
     return net._replace(head=_logistic(x, y, share))
 
 
@@ -294,19 +303,13 @@ class Scorer:
             at.update(zip(own, range(first, first + len(own))))
         return np.fromiter(map(at.__getitem__, words), np.int64, len(words))
 
-    def logits(self, words: list[str]) -> np.ndarray:
-        """Scores of all overlapping windows of a text."""
-        if len(self.at) > MEMORY_WORDS:
-            self._forget()
-        return self._batched(_windows(self._numbers(words)))
-
     def _batched(self, windows: np.ndarray) -> np.ndarray:
         parts = range(0, len(windows), 2048)
         return np.concatenate([window_logits(self.net, self.gates, windows[p : p + 2048]) for p in parts])
 
-    def scores(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Score from 0 to 1 of each text; windows of many texts are read together."""
-        found, group, size = [], [], 0
+    def text_logits(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """Scores of all overlapping windows of each text; windows of many texts are read together."""
+        group, size = [], 0
         for i, text in enumerate(texts):
             words = text_words(text)
             group.append(words)
@@ -317,10 +320,12 @@ class Scorer:
                 numbers = self._numbers([w for words in group for w in words])
                 ends = np.cumsum([len(words) for words in group])
                 cut = [_windows(row) for row in np.split(numbers, ends[:-1])]
-                logits = np.split(self._batched(np.concatenate(cut)), np.cumsum([len(c) for c in cut])[:-1])
-                found += [document_features(x) @ self.net.head for x in logits]
+                yield from np.split(self._batched(np.concatenate(cut)), np.cumsum([len(c) for c in cut])[:-1])
                 group, size = [], 0
-        return 1 / (1 + np.exp(-np.array(found, float)))
+
+    def scores(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Score from 0 to 1 of each text."""
+        return 1 / (1 + np.exp(-np.array([document_features(x) @ self.net.head for x in self.text_logits(texts)], float)))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
