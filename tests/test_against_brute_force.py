@@ -23,13 +23,13 @@ def stepwise_backtest(rows, strategy, capital=100000.0):
     never buys again.
     """
     start, holding, entry, buys, profits, curve = capital, False, capital, 0, [], []
-    for band, change, pnl, deviation in rows:
+    for band, change, pnl, volume in rows:
         if strategy == "extreme_fear_buy":
             signal = {"Extreme Fear": 1, "Greed": -1, "Extreme Greed": -1}.get(band, 0)
         else:
             signal = 0 if abs(change or 0) <= 10 else change
         if holding and signal < 0:
-            capital *= 1 + (pnl / max(abs(deviation), 1.0) if deviation else 0.0)
+            capital *= 1 + (pnl / max(abs(volume), 1.0) if volume else 0.0)
             profits.append(capital - entry)
             holding = False
         elif signal > 0 and not holding and capital > 0:
