@@ -15,6 +15,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import urljoin
 
@@ -34,6 +35,7 @@ TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[^\r\n]*\r\n")
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?\s*([\w-]+)", re.I)
 
 
@@ -49,14 +51,42 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name, and body of an HTTP response."""
+def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, all headers in order with lower-case names, and body of an HTTP response."""
     head, gap, body = block.partition(b"\r\n\r\n")
     if not gap:
         head, gap, body = block.partition(b"\n\n")
     status, *lines = head.decode("latin-1").splitlines() or [""]
-    headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-    return status, headers, body
+    return status, [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)], body
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """A chunked body without its length lines; what follows a broken one stays as it is."""
+    parts, at = [], 0
+    while (line := CHUNK.match(body, at)) and (size := int(line[1], 16)):
+        parts.append(body[line.end() : line.end() + size])
+        at = line.end() + size + 2
+    return b"".join(parts) + (b"" if line else body[at:])
+
+
+def decoded(headers: Mapping[str, str], body: bytes) -> bytes | None:
+    """The page itself: chunks joined and compression undone; None for a coding that is not known.
+
+    Of a body that breaks off, what could be read is kept.
+    """
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
+    for coding in reversed(headers.get("content-encoding", "").lower().replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a header, or bare
+                try:
+                    body = zlib.decompressobj(form).decompress(body)
+                    break
+                except zlib.error:
+                    continue
+        elif coding not in ("", "identity"):
+            return None
+    return body
 
 
 def page_text(headers: Mapping[str, str], body: bytes) -> str:
@@ -73,16 +103,23 @@ def record_id(source: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
 
 
-def derive(source_id: str, target: str | None, date: str | None, block: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and content of the metadata and the conversion record of one response."""
-    status, headers, body = split_response(block)
-    page = page_text(headers, body)
+def derive(
+    source_id: str, target: str | None, date: str | None, block: bytes, source_headers: Mapping[str, str | None] | None = None
+) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and content of the metadata and the conversion record of one response.
+
+    The metadata keep every HTTP header and the source record's own headers.
+    """
+    status, listed, body = split_response(block)
+    headers, source_headers = dict(listed), {k: v for k, v in (source_headers or {}).items() if v}
+    page = page_text(headers, decoded(headers, body) or b"")
     text = plain_text(page).encode("utf-8", "replace")
     title, lang = TITLE.search(page), LANG.search(page)
     links = [html.unescape(a or b or c).strip() for a, b, c in LINK.findall(HIDDEN.sub(" ", page))]
     fields = [
         ("http-status", status),
-        *((f"http-{k}", headers[k]) for k in ("content-type", "last-modified", "server") if k in headers),
+        *((f"http-{k}", v) for k, v in listed if k),
+        *((f"source-{k.lower()}", v) for k, v in sorted(source_headers.items())),
         ("title", " ".join(html.unescape(TAG.sub("", title[1])).split()) if title else ""),
         ("language", lang[1] if lang else ""),
         ("text-bytes", str(len(text))),
@@ -101,7 +138,7 @@ def derive(source_id: str, target: str | None, date: str | None, block: bytes) -
                 **({"WARC-Target-URI": target} if target else {}),
                 **({"WARC-Date": date} if date else {}),
                 "WARC-Block-Digest": digest(content),
-                "WARC-Source-Payload-Digest": digest(body),
+                "WARC-Source-Payload-Digest": source_headers.get("WARC-Payload-Digest") or digest(body),
                 "Content-Type": media,
                 "Content-Length": str(len(content)),
             },
@@ -137,7 +174,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """Two derived records per response, with their headers, content and archive bytes.
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (text) and
-    ``block``, the HTTP response as received; other columns are ignored.  A null
+    ``block``, the HTTP response as received, and may have ``warc_headers``, a map of
+    the source record's own headers; other columns are ignored.  A null
     block counts as empty and still gives both records, a null address or date
     leaves its header out, and a row without a record id is named by a digest of
     its address and block.  Repeated rows give repeated records; an empty table
@@ -146,10 +184,10 @@ def derivatives(responses: DataFrame) -> DataFrame:
     ship_package(responses.sparkSession)
 
     def rows(batch: pd.DataFrame) -> Iterable[tuple]:
-        for source, target, date, block in batch.itertuples(index=False):
+        for source, target, date, block, own in batch.itertuples(index=False):
             block = bytes(block) if block is not None else b""
             source = source or f"<urn:sha1:{digest((target or '').encode() + b' ' + block)[5:]}>"
-            for headers, content in derive(source, target, date, block):
+            for headers, content in derive(source, target, date, block, None if own is None else dict(own)):
                 yield (
                     headers["WARC-Record-ID"], headers["WARC-Type"], source, target, date,
                     headers["WARC-Block-Digest"], headers["WARC-Source-Payload-Digest"], len(content),
@@ -163,4 +201,5 @@ def derivatives(responses: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows(batch.astype(object).where(batch.notna(), None)), columns=names)
 
     kinds = ", ".join(f"{n} {'long' if n == 'length' else 'binary' if n == 'record' else 'string'}" for n in names)
-    return responses.select("record_id", "target_uri", "date", F.col("block").cast("binary")).mapInPandas(run, kinds)
+    own = F.col("warc_headers") if "warc_headers" in responses.columns else F.lit(None)
+    return responses.select("record_id", "target_uri", "date", F.col("block").cast("binary"), own.cast("map<string,string>").alias("own")).mapInPandas(run, kinds)
