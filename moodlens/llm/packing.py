@@ -100,14 +100,14 @@ def best_fit(
 def encode_marked(coder: bpe.Codec, texts: list[str | None]) -> list[np.ndarray]:
     """Ids of each text, in which every one of ``MARKS`` is a single id and parts the rest."""
     split = re.compile("(" + "|".join(map(re.escape, MARKS)) + ")")
-    parts = [split.split(t or "") for t in texts]
+    parts = [split.split(t) if t and any(mark in t for mark in MARKS) else [t or ""] for t in texts]
     ids = iter(coder.encode_batch([p for own in parts for p in own[::2]]))
     whole = []
     for own in parts:
         found = [next(ids)[0]]
         for mark in own[1::2]:
             found += [np.array([MARKS[mark]], "<u4"), next(ids)[0]]
-        whole.append(np.concatenate(found).astype("<u4"))
+        whole.append(np.concatenate(found).astype("<u4") if len(found) > 1 else found[0])
     return whole
 
 
