@@ -10,30 +10,25 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from moodlens.operators.boosting import NewtonBoostedTrees, Split, Tree
+from moodlens.operators.boosting import BoostedTrees, Tree
 from moodlens.operators.classify import ProfitModels
 from moodlens.operators.prepare import Scaler
 
-READERS = {kind.__name__: kind for kind in (GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel)}
+READERS = {kind.__name__: kind for kind in (LogisticRegressionModel, RandomForestClassificationModel)}
 
 
-def _trees_to_text(model: NewtonBoostedTrees) -> str:
-    trees = [{"splits": {n: asdict(s) for n, s in t.splits.items()}, "leaves": t.leaves} for t in model.trees]
-    return json.dumps({"trees": trees, "features": model.feature_cols, "base": model.base_margin}, default=lambda number: number.item())
+def _trees_to_text(model: BoostedTrees) -> str:
+    return json.dumps({"trees": [asdict(t) for t in model.trees], "features": model.feature_cols, "base": model.base_margin})
 
 
-def _trees_from_text(text: str) -> NewtonBoostedTrees:
+def _trees_from_text(text: str) -> BoostedTrees:
     saved = json.loads(text)
-    model = NewtonBoostedTrees()
+    model = BoostedTrees()
     model.feature_cols, model.base_margin = saved["features"], saved["base"]
-    for stored in saved["trees"]:
-        tree = Tree()
-        tree.splits = {int(n): Split(**s) for n, s in stored["splits"].items()}
-        tree.leaves = {int(n): value for n, value in stored["leaves"].items()}
-        model.trees.append(tree)
+    model.trees = [Tree(**columns) for columns in saved["trees"]]
     return model
 
 

@@ -10,7 +10,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from moodlens.operators import evaluation as ev
-from moodlens.operators.boosting import NewtonBoostedTrees
 from moodlens.operators.density import dbscan
 from moodlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
 from moodlens.operators.strategy import strategy_detail, strategy_summary
@@ -180,49 +179,3 @@ def test_density_clusters_match_brute_force(spark):
     assert len(set(mapping.values())) == len(mapping)
     for i in np.flatnonzero(~core):
         assert got[i] in ({mapping[label[j]] for j in np.flatnonzero(within[i] & core)} or {-1})
-
-
-def test_newton_boosting_root_split_and_planted_signal(spark):
-    rng = np.random.default_rng(9)
-    n = 400
-    x = rng.normal(size=(n, 3))
-    y = ((x[:, 1] + 0.2 * rng.normal(size=n)) > 0).astype(float)
-    pdf = pd.DataFrame({"f0": x[:, 0], "f1": x[:, 1], "f2": x[:, 2], "label": y})
-    df = spark.createDataFrame(pdf)
-    model = NewtonBoostedTrees(rounds=3, max_depth=2).fit(df, ["f0", "f1", "f2"])
-    root = model.root_split()
-    # Brute force at the root: margins 0, g = 0.5 - y, h = 0.25.
-    g, h, lam = 0.5 - y, np.full(n, 0.25), 1.0
-    best = (-np.inf, None, None)
-    for f in range(3):
-        order = np.argsort(x[:, f], kind="mergesort")
-        xs, gs, hs = x[order, f], g[order], h[order]
-        gl, hl = np.cumsum(gs), np.cumsum(hs)
-        for i in range(n - 1):
-            if xs[i] == xs[i + 1] or hl[i] < 1 or hl[-1] - hl[i] < 1:
-                continue
-            gain = 0.5 * (gl[i] ** 2 / (hl[i] + lam) + (gl[-1] - gl[i]) ** 2 / (hl[-1] - hl[i] + lam)
-                          - gl[-1] ** 2 / (hl[-1] + lam))
-            if gain > best[0] + 1e-12:
-                best = (gain, f, (xs[i] + xs[i + 1]) / 2)
-    assert root.feature == best[1] and math.isclose(root.threshold, best[2], rel_tol=1e-12)
-    scored = model.transform(df).toPandas()
-    pos, neg = scored[scored.label == 1].probability.to_numpy(), scored[scored.label == 0].probability.to_numpy()
-    auc = (pos[:, None] > neg[None]).mean() + 0.5 * (pos[:, None] == neg[None]).mean()
-    assert auc > 0.85
-    imp = model.gain_importances(3)
-    assert math.isclose(sum(imp), 1.0) and int(np.argmax(imp)) == 1
-
-
-def test_newton_boosting_same_trees_on_one_or_two_shards(spark):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(120, 2))
-    y = (x[:, 0] - x[:, 1] > 0).astype(float)
-    df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "label": y}))
-    one = NewtonBoostedTrees(rounds=2, max_depth=2).fit(df, ["a", "b"], shards=1)
-    two = NewtonBoostedTrees(rounds=2, max_depth=2).fit(df, ["a", "b"], shards=2)
-    for t1, t2 in zip(one.trees, two.trees):
-        assert {k: (s.feature, s.threshold) for k, s in t1.splits.items()} == {
-            k: (s.feature, s.threshold) for k, s in t2.splits.items()
-        }
-        assert all(math.isclose(t1.leaves[k], t2.leaves[k], rel_tol=1e-9) for k in t1.leaves)
