@@ -18,12 +18,14 @@ from moodlens.sources.fills import nan_to_null
 # Months times sort blocks of the ranking; a larger table of offsets is joined by shuffle.
 MAX_BLOCKS = 1_000_000
 GRID = 20
+# Raw fill columns that trading costs are made of.
+COST_COLUMNS = ["coin", "side", "crossed", "execution_price", "size_tokens", "size_usd", "fee"]
 
 
 def trading_costs(fills: DataFrame, index: DataFrame) -> DataFrame:
     """Per published band and liquidity side: fills, volume, fees and slippage in hundredths of a percent.
 
-    ``fills`` are distinct valid fills with all raw columns.  Slippage is measured
+    ``fills`` are distinct valid fills with ``COST_COLUMNS`` at least.  Slippage is measured
     against the day's mean price of the coin, weighted by tokens.  That price is
     one number for a coin and day, so each such group only hands on sums: fills
     are never joined back to it, and a busy coin is summed by many tasks.

@@ -14,7 +14,8 @@ from moodlens.sources.fills import distinct_valid_fills
 
 def trading_cost_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band and liquidity side: fills, volume, fees and slippage in basis points."""
-    return traders.trading_costs(distinct_valid_fills(inputs.raw_fills(spark, data_dir)), inputs.index(spark, data_dir))
+    fills = distinct_valid_fills(inputs.raw_fills(spark, data_dir), traders.COST_COLUMNS)
+    return traders.trading_costs(fills, inputs.index(spark, data_dir))
 
 
 def trader_skill_persistence(spark: SparkSession, data_dir: str) -> DataFrame:

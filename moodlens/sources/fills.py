@@ -5,9 +5,10 @@ wall-clock time.  Rows exported twice (all columns equal, NaN equal to NaN)
 count once.  Rows with a missing or invalid time are never dropped silently:
 they go to the quarantine with a reason.
 
-The de-duplication is one hash aggregation over all raw columns; it spreads
-evenly over tasks because the key is the whole row, so a hot account or a busy
-day does not concentrate it.  The trade table is written partitioned by trade
+The de-duplication is one hash aggregation over the columns a job needs and a
+digest of the whole row, so the other columns are read but never shuffled.  It
+spreads evenly over tasks, because a hot account or a busy day has as many
+digests as it has different rows.  The trade table is written partitioned by trade
 day, and every stored row carries ``fill_key``, a SHA-256 fingerprint of its raw
 row, so later exports merge without duplicating fills already loaded.
 """
@@ -93,14 +94,25 @@ def fill_fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
-def distinct_valid_fills(raw: DataFrame) -> DataFrame:
-    """Raw rows with a valid time, each distinct row once, with ``ts`` and ``date``."""
-    ts = parse_day_first_time("timestamp_ist")
+def row_digest() -> dict[str, Column]:
+    """Columns that tell raw rows apart: two hashes of all values and which of them are null.
+
+    The hashes take the columns in opposite orders, so rows that collide in one
+    do not collide in the other.  Like SQL equality they treat zero and negative
+    zero, and any two NaN, as equal.  They skip nulls, hence the third column.
+    """
+    nulls = sum((F.col(c).isNull().cast("int") * 2**i for i, c in enumerate(RAW_COLUMNS)), F.lit(0))
+    return {"_forward": F.xxhash64(*RAW_COLUMNS), "_backward": F.xxhash64(*reversed(RAW_COLUMNS)), "_nulls": nulls}
+
+
+def distinct_valid_fills(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+    """Raw rows with a valid time, each distinct row once: ``columns`` of them, ``ts`` and ``date``."""
+    digest = row_digest()
     return (
-        raw.select(*RAW_COLUMNS)
-        .where(ts.isNotNull())
+        raw.select(*columns, parse_day_first_time("timestamp_ist").alias("ts"), *(c.alias(n) for n, c in digest.items()))
+        .where("ts is not null")
         .dropDuplicates()
-        .withColumn("ts", parse_day_first_time("timestamp_ist"))
+        .drop(*digest)
         .withColumn("date", F.col("ts").cast("date"))
     )
 
@@ -124,7 +136,7 @@ def trades_from_fills(fills: DataFrame) -> DataFrame:
 
 def clean_trades(raw: DataFrame) -> DataFrame:
     """The trade table of an export: distinct valid fills, NaN money as null."""
-    return trades_from_fills(distinct_valid_fills(raw))
+    return trades_from_fills(distinct_valid_fills(raw, [c for c in TRADE_COLUMNS if c in RAW_COLUMNS]))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -138,12 +150,10 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 def keyed_trades(raw: DataFrame) -> DataFrame:
     """Trades with the ``fill_key`` fingerprint, one row per distinct raw row."""
-    fills = distinct_valid_fills(raw).withColumn("fill_key", fill_fingerprint())
+    fills = raw.withColumns({"fill_key": fill_fingerprint(), "ts": parse_day_first_time("timestamp_ist")})
+    fills = fills.where("ts is not null").withColumn("date", F.col("ts").cast("date"))
     money = ("size_usd", "closed_pnl", "fee")
-    return fills.select(
-        "fill_key",
-        *[nan_to_null(c).alias(c) if c in money else F.col(c) for c in TRADE_COLUMNS],
-    )
+    return fills.select("fill_key", *(nan_to_null(c).alias(c) if c in money else c for c in TRADE_COLUMNS)).dropDuplicates()
 
 
 def write_trade_table(keyed: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -188,7 +198,7 @@ def fill_quality(raw: DataFrame) -> DataFrame:
     per_check = single_pass.selectExpr(
         "total", f"stack({len(checks)}, {stack_args}) as (check, rows)"
     )
-    groups = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).count()
+    groups = raw.groupBy(*(c.alias(n) for n, c in row_digest().items())).count()
     repeats = groups.agg(
         F.sum("count").alias("total"),
         F.sum(F.col("count") - 1).alias("rows"),

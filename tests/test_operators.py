@@ -18,7 +18,7 @@ from moodlens.operators import regimes
 from moodlens.operators.daily import account_profiles, enrich_trades, sentiment_days
 from moodlens.operators.prepare import chronological_split, sequences, stratified_split
 from moodlens.operators.strategy import strategy_detail, strategy_summary, trade_ledger
-from moodlens.sources.fills import clean_trades, fill_quality, quarantine
+from moodlens.sources.fills import clean_trades, fill_quality, keyed_trades, quarantine
 from moodlens.sources.sentiment import clean_sentiment_index, upsert_sentiment_index
 
 
@@ -79,6 +79,21 @@ def test_exact_repeats_with_nan_count_once(spark):
     assert len(trades) == 1 and trades[0]["closed_pnl"] is None
 
 
+def test_rows_that_differ_in_any_raw_column_are_kept(spark):
+    first = ("a", "AAA", 1.0, 1.0, 5.0, "BUY", "1-1-2024 1:00", 0.0, "Buy", 5.0, "0x00", 7, True, 0.0, 1, 0)
+    rows = [first]
+    for i, value in enumerate(first):
+        other = not value if isinstance(value, bool) else "2-1-2024 1:00" if i == 6 else value + type(value)(1)
+        rows += [(*first[:i], other, *first[i + 1:])] + ([(*first[:i], None, *first[i + 1:])] if i != 6 else [])
+    # Equal numbers on either side of a null, and zeros and NaN in two spellings.
+    rows += [(*first[:4], None, *first[5:]), (*first[:7], -0.0, *first[8:]), (*first[:9], float("nan"), *first[10:])]
+    rows += [(*first[:9], -float("nan"), *first[10:])]
+    raw = spark.createDataFrame(rows, builders.FILL_SCHEMA)
+    assert len(rows) == 36 and clean_trades(raw).count() == raw.distinct().count() == 33
+    assert keyed_trades(raw.union(raw)).count() == 33
+    assert {r["check"]: r["rows"] for r in fill_quality(raw).collect()}["repeated_row"] == 3
+
+
 def test_hand_fixture_days(spark):
     trades = clean_trades(builders.fills(spark, builders.HAND_FILLS))
     index = clean_sentiment_index(builders.sentiment(spark, builders.HAND_SENTIMENT)).index
