@@ -104,6 +104,39 @@ def regime_contrasts(performance: DataFrame) -> DataFrame:
     return out.select("regime_a", "regime_b", "accounts", "mean_diff", "t_stat", "df", "p_value", (F.col("p_value") < 0.05).alias("significant"))
 
 
+def retention(enriched: DataFrame, days: int = 30) -> DataFrame:
+    """Per sentiment band of traders' first day and period since then: who still trades, and their mean profit so far.
+
+    Trades without a band are left out.  Periods have ``days`` days each; a trader
+    counts in those that have ended by the last trade of all, also after quitting.
+    Trades shrink to one row per trader and day, then to one per first day and
+    period, whose number depends on the calendar alone; only those are spread over
+    the later periods that they count in.
+    """
+    daily = enriched.where("classification is not null").groupBy("account", "date").agg(
+        F.coalesce(exact_sum("closed_pnl"), F.lit(0.0)).alias("profit"), F.first("classification").alias("classification")
+    )
+    own = Window.partitionBy("account").orderBy("date")
+    since = daily.withColumns({"start": F.first("date").over(own), "start_regime": F.first("classification").over(own)})
+    period = F.floor(F.datediff("date", "start") / days).cast("int")
+    each = since.groupBy("account", "start", "start_regime", period.alias("period")).agg(F.sum("profit").alias("profit"), F.max("date").alias("date"))
+    groups = each.groupBy("start", "start_regime", "period").agg(
+        F.count("*").alias("traders"), F.sum("profit").alias("profit"), F.max("date").alias("date")
+    )
+    ended = F.floor((F.datediff(F.max("date").over(Window.partitionBy()), "start") + 1) / days).cast("int")
+    spread = groups.withColumn("ended", ended).where("period < ended").select(
+        "start_regime", "traders", "profit", F.col("period").alias("traded"), F.explode(F.expr("sequence(period, ended - 1)")).alias("period")
+    )
+    return spread.groupBy("start_regime", "period").agg(
+        F.sum(F.when(F.col("traded") == 0, F.col("traders"))).alias("accounts"),
+        F.coalesce(F.sum(F.when(F.col("traded") == F.col("period"), F.col("traders"))), F.lit(0)).alias("active"),
+        F.sum("profit").alias("profit"),
+    ).select(
+        "start_regime", "period", "accounts", "active", (F.col("active") / F.col("accounts")).alias("retention"),
+        (F.col("profit") / F.col("accounts")).alias("mean_profit"),
+    )
+
+
 def split_date(rows: DataFrame):
     """The earliest date with at least 80% of all rows on or before it; None without rows."""
     per_day = rows.groupBy("date").agg(F.count("*").alias("n"))  # one row per calendar day

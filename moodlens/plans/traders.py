@@ -28,6 +28,11 @@ def trader_regime_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return traders.regime_contrasts(days.account_regime_performance(spark, data_dir))
 
 
+def trader_retention_by_start_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether traders who start in greed quit sooner or lose more than those who start in fear."""
+    return traders.retention(days.enriched_trades(spark, data_dir))
+
+
 def strategy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum rule under 400 pairs of thresholds, on earlier and on later days."""
     return traders.threshold_sweep(days.account_day_features(spark, data_dir).checkpoint())
@@ -109,3 +114,30 @@ SELECT a.classification AS regime_a, b.classification AS regime_b, CAST(count(*)
 FROM means a JOIN means b ON a.account = b.account AND a.classification < b.classification
 GROUP BY a.classification, b.classification""",
 )
+
+TRADER_RETENTION_BY_START_REGIME_SQL = with_ctes(
+    TRADES_CTE_SQL,
+    INDEX_CTE_SQL,
+    """
+tagged AS (
+    SELECT account, date, classification, coalesce(closed_pnl, 0) AS pnl
+    FROM trades JOIN idx USING (date) WHERE classification IS NOT NULL
+)""",
+    """
+periods AS (
+    SELECT account, start, start_regime, unnest(range((latest - start + 1) // 30)) AS period
+    FROM (SELECT account, min(date) AS start, arg_min(classification, date) AS start_regime FROM tagged GROUP BY account),
+         (SELECT max(date) AS latest FROM tagged)
+)""",
+    """
+results AS (
+    SELECT start_regime, p.account, period, sum(pnl) AS profit, bool_or(date - start >= 30 * period) AS active
+    FROM periods p JOIN tagged t ON p.account = t.account AND date - start < 30 * (period + 1)
+    GROUP BY ALL
+)""",
+    select="""
+SELECT start_regime, CAST(period AS INTEGER) AS period, CAST(count(*) AS BIGINT) AS accounts,
+       CAST(count(*) FILTER (WHERE active) AS BIGINT) AS active, count(*) FILTER (WHERE active) / count(*) AS retention,
+       avg(profit) AS mean_profit
+FROM results GROUP BY start_regime, period""",
+)

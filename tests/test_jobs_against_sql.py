@@ -71,6 +71,7 @@ JOBS = [
     (traders.trading_cost_by_regime, traders.TRADING_COST_BY_REGIME_SQL),
     (traders.trader_skill_persistence, traders.TRADER_SKILL_PERSISTENCE_SQL),
     (traders.trader_regime_contrasts, traders.TRADER_REGIME_CONTRASTS_SQL),
+    (traders.trader_retention_by_start_regime, traders.TRADER_RETENTION_BY_START_REGIME_SQL),
     (evaluation.scenario_regime_flags, evaluation.SCENARIO_REGIME_FLAGS_SQL),
 ]
 
