@@ -3,215 +3,135 @@
 Definitions: the neighbours of a point are all points within distance ``eps``
 (Euclidean, inclusive), itself included, identical points counted separately; a
 point is *core* with at least ``min_points`` neighbours; core points within
-``eps`` of each other share a cluster, transitively; a non-core point with a
-core neighbour joins the cluster of its lowest-numbered core neighbour; any
-other point is noise (-1).
-
-Plan:
-
-1. Points get a stable id (checkpointed) and a grid cell of side ``eps``; two
-   points within ``eps`` lie in the same or adjacent cells (3^d offsets).
-2. Adjacent pairs of *occupied* cells are found by exploding each occupied cell's
-   offsets and joining to the occupied cells, so work follows the data, not the
-   grid.  Each unordered pair is kept once.
-3. A crowded cell is split into hash blocks of at most ``block`` points.  Every
-   task receives one block of one cell and one block of an adjacent cell,
-   computes their distance matrix with NumPy and emits only per-point counts
-   (pass 1) or, once core flags are known, a spanning forest of its core-core
-   links and each border point's lowest core neighbour (pass 2).  No pair list is
-   ever stored or shuffled, and no task holds more than two blocks, however
-   skewed the cells are.
-4. Core points are joined into clusters by iterative min-label propagation over
-   the forest links, checkpointing every round.
+``eps`` of each other share a cluster, transitively; another point with a core
+neighbour joins the cluster of one such neighbour; the rest is noise (-1).
+
+Space is cut into subcells so small that all points of one are neighbours.  Two
+things follow, and they keep crowded places from costing the square of their
+points:
+
+1. A subcell with ``min_points`` points has core points only.  Distances are
+   measured just for the points of thinner subcells, of which a given volume
+   holds a bounded number.
+2. The core points of a subcell share a cluster, so clusters are components of
+   subcells.  Two crowded subcells are compared by the boxes around their
+   points.  Where boxes cannot tell, and no other way connects the two, both are
+   halved until their boxes can or their points are few enough to measure.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlens.operators.traders import position_within
 from moodlens.session import checkpoint_root, ship_package
 
+# Points that one task compares with others at once.
 DEFAULT_BLOCK = 2048
-MAX_ROUNDS = 1000
+BOX = ("node", "n", "lo", "hi")
 
 
-def _cell(cols: list[str], eps: float):
-    return F.array(*[F.floor(F.col(c) / F.lit(eps)).cast("long") for c in cols])
+def _boxes(rows: DataFrame, dims: int, *keys: str) -> DataFrame:
+    """Per group: its smallest point id as ``node``, its size and the tightest box around its points."""
+    x = [F.col("x")[i] for i in range(dims)]
+    return rows.groupBy(*keys).agg(
+        F.min("id").alias("node"), F.count("*").alias("n"), F.array(*map(F.min, x)).alias("lo"), F.array(*map(F.max, x)).alias("hi")
+    )
 
 
-def _groups(points: DataFrame, cols: list[str], eps: float, block: int) -> DataFrame:
-    """Rows tagged with a task key (cell pair and block pair) and their side (A/B)."""
-    d = len(cols)
-    cells = points.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).select(
-        "cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block))).cast("int").alias("nblocks")
-    ).checkpoint()
-    offs = F.array(*[F.array(*[F.lit(v) for v in o]) for o in itertools.product((-1, 0, 1), repeat=d)])
-    neighbours = cells.select(
-        F.col("cell").alias("c1"),
-        F.col("nblocks").alias("nb1"),
-        F.explode(offs).alias("off"),
-    ).select(
-        "c1",
-        "nb1",
-        F.zip_with("c1", "off", lambda a, b: a + b).alias("c2"),
-    )
-    pairs = neighbours.join(
-        cells.select(F.col("cell").alias("c2"), F.col("nblocks").alias("nb2")), "c2"
-    ).where(F.col("c1") <= F.col("c2"))
-    keyed = points.join(cells, "cell")
-    keyed = keyed.withColumn("blk", F.pmod(F.xxhash64("id"), F.col("nblocks")).cast("int"))
-    side_a = keyed.join(pairs.withColumnRenamed("c1", "cell"), "cell").select(
-        "*",
-        F.col("cell").alias("k_c1"),
-        F.col("blk").alias("k_b1"),
-        F.col("c2").alias("k_c2"),
-        F.explode(F.sequence(F.lit(0), F.col("nb2") - 1)).alias("k_b2"),
-        F.lit("A").alias("side"),
-    )
-    side_b = keyed.join(pairs.withColumnRenamed("c2", "cell"), "cell").select(
-        "*",
-        F.col("c1").alias("k_c1"),
-        F.explode(F.sequence(F.lit(0), F.col("nb1") - 1)).alias("k_b1"),
-        F.col("cell").alias("k_c2"),
-        F.col("blk").alias("k_b2"),
-        F.lit("B").alias("side"),
-    )
-    keep = ["id", *cols, "side", "k_c1", "k_b1", "k_c2", "k_b2"]
-    extra = [c for c in points.columns if c == "is_core"]
-    both = side_a.select(*keep, *extra).unionByName(side_b.select(*keep, *extra))
-    # Within one cell only block pairs b1 <= b2 are needed; b1 < b2 covers both orders.
-    return both.where((F.col("k_c1") != F.col("k_c2")) | (F.col("k_b1") <= F.col("k_b2")))
-
-
-def _split(pdf: pd.DataFrame, cols: list[str]):
-    a = pdf[pdf["side"] == "A"]
-    b = pdf[pdf["side"] == "B"]
-    same = bool(
-        len(pdf)
-        and list(pdf["k_c1"].iloc[0]) == list(pdf["k_c2"].iloc[0])
-        and int(pdf["k_b1"].iloc[0]) == int(pdf["k_b2"].iloc[0])
+def _side(boxes: DataFrame, side: str, *more: str) -> DataFrame:
+    """``boxes`` as one side of a pair: every column name gets the suffix ``side``."""
+    return boxes.select(*(F.col(c).alias(f"{c}_{side}") for c in (*BOX, *more)))
+
+
+def _renewed(rows: DataFrame) -> DataFrame:
+    """``rows`` under column ids of their own, so that they can be grouped beside a table they came from."""
+    return rows.select(*(F.col(c).alias(c) for c in rows.columns))
+
+
+def _compared(pairs: DataFrame, dims: int, eps: float) -> DataFrame:
+    """Pairs of boxes that may hold neighbours; ``linked`` where all their points are."""
+
+    def squared(sides: list[Column]) -> Column:
+        return sum((s * s for s in sides[1:]), sides[0] * sides[0])
+
+    gaps = [(F.col("lo_b")[i] - F.col("hi_a")[i], F.col("lo_a")[i] - F.col("hi_b")[i]) for i in range(dims)]
+    least = squared([F.greatest(F.lit(0.0), *gap) for gap in gaps])
+    most = squared([F.least(*gap) for gap in gaps])
+    return pairs.where(least <= eps * eps).withColumn("linked", most <= eps * eps)
+
+
+def _near(queries: pd.DataFrame, points: pd.DataFrame, eps: float) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """A few ``queries`` at a time, with the matrix of which ``points`` are their neighbours."""
+    if len(queries) and len(points):
+        a, b = (np.array(rows["x"].tolist(), float) for rows in (queries, points))
+        for start in range(0, len(a), 256):
+            part = a[start : start + 256]
+            yield queries.iloc[start : start + 256], sum((part[:, None, k] - b[:, k]) ** 2 for k in range(b.shape[1])) <= eps * eps
+
+
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``root`` that its component shares; ``links`` has the columns ``a`` and ``b``.
+
+    In every round each node moves to the neighbour that comes first in a fresh
+    random order, itself included, and links move along.  About half of the
+    nodes remain, so the rounds follow the logarithm of the number of nodes.
+    """
+    roots = nodes.select("node", F.col("node").alias("root"))
+    links = links.where("a <> b").distinct().checkpoint()
+    for turn in itertools.count():
+        if links.isEmpty():
+            return roots
+        both = links.union(links.select("b", "a"))
+        place = lambda node: F.struct(F.xxhash64(node, F.lit(turn)), F.col(node).alias("to"))
+        moves = both.groupBy("a").agg(F.min(place("b")).alias("first")).select("a", F.least("first", place("a"))["to"].alias("to")).checkpoint()
+        links = links.join(moves, "a").select(F.col("to").alias("from"), "b").join(moves.withColumnRenamed("a", "b"), "b").select(
+            F.col("from").alias("a"), F.col("to").alias("b")
+        ).where("a <> b").distinct().checkpoint()
+        roots = roots.join(moves.withColumnRenamed("a", "root"), "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
+
+
+def _touching(unsure: DataFrame, members: DataFrame, dims: int, eps: float, block: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of crowded subcells that hold neighbours, among those whose boxes cannot tell.
+
+    Larger pieces than ``block`` points are halved along their longest side, and
+    the halves' boxes compared, until none is left; the rest is measured.
+    """
+    pairs = unsure.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), *(f"{c}_{s}" for s in "ab" for c in BOX)).checkpoint()
+    found = pairs.select("a", "b").limit(0)
+    while not pairs.where(F.greatest("n_a", "n_b") > block).isEmpty():
+        sides = [F.col("hi")[i] - F.col("lo")[i] for i in range(dims)]
+        longest = F.array_position(F.array(*sides), F.greatest(*sides, F.lit(0.0))).cast("int") - 1
+        low, high = F.get("lo", longest), F.get("hi", longest)
+        middle = F.when((low + high) / 2 < high, (low + high) / 2).otherwise(low)
+        pieces = pairs.select(*(F.col(f"{c}_a").alias(c) for c in BOX)).union(pairs.select(*(f"{c}_b" for c in BOX))).distinct()
+        pieces = pieces.select("node", longest.alias("along"), middle.alias("middle"))
+        halved = members.join(pieces, "node").select("id", "x", F.col("node").alias("whole"), (F.get("x", F.col("along")) > F.col("middle")).alias("upper"))
+        halves = _boxes(halved, dims, "whole", "upper").checkpoint()
+        members = halved.join(halves.select("whole", "upper", "node"), ["whole", "upper"]).select("id", "x", "node").checkpoint()
+        pairs = pairs.select("a", "b", F.col("node_a").alias("whole_a"), F.col("node_b").alias("whole_b"))
+        pairs = pairs.join(_side(halves, "a", "whole"), "whole_a").join(_side(halves, "b", "whole"), "whole_b").drop("whole_a", "whole_b")
+        pairs = _compared(pairs, dims, eps).checkpoint()
+        sure = pairs.where("linked").select("a", "b").distinct()
+        found = found.union(sure)
+        pairs = pairs.join(sure, ["a", "b"], "left_anti").drop("linked").checkpoint()
+
+    def measure(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        touching = any(near.any() for _, near in _near(left, right, eps))
+        return pd.DataFrame([key[:2]] if touching else [], columns=["a", "b"], dtype="int64")
+
+    keys = ["a", "b", "node_a", "node_b"]
+    left, right = (
+        _renewed(pairs.select(*keys).join(members.select(F.col("node").alias(f"node_{s}"), "x"), f"node_{s}")).groupBy(*keys) for s in "ab"
     )
-    return a, b, same
-
-
-def _within(a: pd.DataFrame, b: pd.DataFrame, cols: list[str], eps: float) -> np.ndarray:
-    """Boolean matrix: which (a, b) pairs lie within ``eps`` (direct differences, in chunks)."""
-    xa = a[cols].to_numpy(dtype=np.float64)
-    xb = b[cols].to_numpy(dtype=np.float64)
-    out = np.empty((len(xa), len(xb)), dtype=bool)
-    for s in range(0, len(xa), 256):
-        diff = xa[s : s + 256, None, :] - xb[None, :, :]
-        out[s : s + 256] = np.einsum("ijk,ijk->ij", diff, diff) <= eps * eps
-    return out
-
-
-def neighbour_counts(points: DataFrame, cols: list[str], eps: float, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per point id: number of points within ``eps``, itself included."""
-    ship_package(points.sparkSession)
-    groups = _groups(points, cols, eps, block)
-
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b, same = _split(pdf, cols)
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"id": pd.Series([], dtype="int64"), "n": pd.Series([], dtype="int64")})
-        w = _within(a, b, cols, eps)
-        if same:
-            return pd.DataFrame({"id": a["id"].to_numpy(), "n": w.sum(1).astype(np.int64)})
-        return pd.DataFrame(
-            {
-                "id": np.concatenate([a["id"].to_numpy(), b["id"].to_numpy()]),
-                "n": np.concatenate([w.sum(1), w.sum(0)]).astype(np.int64),
-            }
-        )
-
-    partial = groups.groupBy("k_c1", "k_b1", "k_c2", "k_b2").applyInPandas(count, "id long, n long")
-    return partial.groupBy("id").agg(F.sum("n").alias("neighbours"))
-
-
-def _forest_and_borders(points: DataFrame, cols: list[str], eps: float, block: int) -> tuple[DataFrame, DataFrame]:
-    groups = _groups(points, cols, eps, block)
-
-    def links(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b, same = _split(pdf, cols)
-        empty = pd.DataFrame(
-            {"kind": pd.Series([], dtype="str"), "u": pd.Series([], dtype="int64"), "v": pd.Series([], dtype="int64")}
-        )
-        if len(a) == 0 or len(b) == 0:
-            return empty
-        w = _within(a, b, cols, eps)
-        ida, idb = a["id"].to_numpy(), b["id"].to_numpy()
-        ca, cb = a["is_core"].to_numpy(dtype=bool), b["is_core"].to_numpy(dtype=bool)
-        out_kind, out_u, out_v = [], [], []
-        # Spanning forest of the core-core links of this block pair (union-find).
-        core_links = w & ca[:, None] & cb[None, :]
-        parent: dict[int, int] = {}
-
-        def find(x: int) -> int:
-            while parent.setdefault(x, x) != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for i, j in zip(*np.nonzero(core_links)):
-            ra, rb = find(int(ida[i])), find(int(idb[j]))
-            if ra != rb:
-                lo, hi = min(ra, rb), max(ra, rb)
-                parent[hi] = lo
-                out_kind.append("link")
-                out_u.append(int(ida[i]))
-                out_v.append(int(idb[j]))
-        # Border points: the lowest core neighbour seen in this block pair.
-        core_b_ids = np.where(cb, idb, np.iinfo(np.int64).max)
-        if (~ca).any():
-            lowest = np.where(w, core_b_ids[None, :], np.iinfo(np.int64).max).min(1)
-            for i in np.nonzero((~ca) & (lowest < np.iinfo(np.int64).max))[0]:
-                out_kind.append("border")
-                out_u.append(int(ida[i]))
-                out_v.append(int(lowest[i]))
-        if not same and (~cb).any():
-            core_a_ids = np.where(ca, ida, np.iinfo(np.int64).max)
-            lowest = np.where(w, core_a_ids[:, None], np.iinfo(np.int64).max).min(0)
-            for j in np.nonzero((~cb) & (lowest < np.iinfo(np.int64).max))[0]:
-                out_kind.append("border")
-                out_u.append(int(idb[j]))
-                out_v.append(int(lowest[j]))
-        if not out_kind:
-            return empty
-        return pd.DataFrame({"kind": out_kind, "u": np.array(out_u, dtype=np.int64), "v": np.array(out_v, dtype=np.int64)})
-
-    rows = groups.groupBy("k_c1", "k_b1", "k_c2", "k_b2").applyInPandas(links, "kind string, u long, v long")
-    rows = rows.checkpoint()
-    forest = rows.where(F.col("kind") == "link").select("u", "v")
-    borders = rows.where(F.col("kind") == "border").groupBy(F.col("u").alias("id")).agg(
-        F.min("v").alias("core")
-    )
-    return forest, borders
-
-
-def _components(core_ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Min-label propagation: (id, label) with label the smallest id of its component."""
-    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    both = both.checkpoint()
-    labels = core_ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("id", "v"), "v").groupBy(
-            F.col("u").alias("id")
-        ).agg(F.min("label").alias("offer"))
-        new = labels.join(offered, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("component labels did not settle")
+    return found.union(left.cogroup(right).applyInPandas(measure, "a long, b long")).distinct()
 
 
 def dbscan(
@@ -222,40 +142,76 @@ def dbscan(
     key: str = "account",
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Per point (``key``): ``is_core`` and ``cluster`` (>= 0, or -1 for noise)."""
+    """Per point (``key``): ``is_core`` and ``cluster`` (0, 1, ..., or -1 for noise).
+
+    Points with a null, NaN or infinite coordinate are noise and nobody's neighbour.
+    """
     if eps <= 0 or min_points < 1:
         raise ValueError("eps must be positive and min_points at least 1")
-    ship_package(points.sparkSession)
-    checkpoint_root(points.sparkSession)
-    base = (
-        points.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
-        .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("cell", _cell(cols, eps))
-        .checkpoint()
-    )
-    counts = neighbour_counts(base, cols, eps, block)
-    flagged = base.join(counts, "id").withColumn(
-        "is_core", F.col("neighbours") >= F.lit(min_points)
-    ).drop("neighbours").checkpoint()
-    forest, borders = _forest_and_borders(flagged, cols, eps, block)
-    labels = _components(flagged.where("is_core").select("id"), forest)
-    numbered = labels.select("label").distinct().withColumn(
-        "cluster", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int")
+    spark, dims = points.sparkSession, len(cols)
+    ship_package(spark)
+    checkpoint_root(spark)
+    everyone = points.select(F.col(key), F.array(*(F.col(c).cast("double") for c in cols)).alias("x"))
+    everyone = everyone.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+
+    # A cell is ``span`` subcells wide, a little over eps: neighbours lie in the same cell or in adjacent ones.
+    width, span = eps / math.sqrt(dims) * (1 - 1e-9), math.ceil(math.sqrt(dims) * (1 + 1e-8))
+    rows = everyone.where(F.forall("x", lambda v: F.coalesce(F.abs(v) < math.inf, F.lit(False)))).select(
+        "id", "x", F.transform("x", lambda v: F.floor(v / width)).alias("subcell")
     )
-    core_cluster = labels.join(numbered, "label").select("id", "cluster")
-    border_cluster = borders.join(
-        core_cluster.withColumnRenamed("id", "core"), "core"
-    ).select("id", F.col("cluster").alias("border_cluster"))
-    out = (
-        flagged.join(core_cluster, "id", "left")
-        .join(border_cluster, "id", "left")
-        .select(
-            key,
-            "is_core",
-            F.when(F.col("is_core"), F.col("cluster"))
-            .otherwise(F.coalesce(F.col("border_cluster"), F.lit(-1)))
-            .cast("int")
-            .alias("cluster"),
-        )
+    subcells = _boxes(rows, dims, "subcell").withColumns({
+        "cell": F.transform("subcell", lambda s: F.floor(s / span)), "crowded": F.col("n") >= min_points,
+    }).checkpoint()
+    cells = subcells.groupBy("cell").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks")).checkpoint()
+    steps = F.array(*(F.array(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=dims)))
+    adjacent = cells.select("cell", F.explode(steps).alias("step")).select("cell", F.zip_with("cell", "step", lambda c, s: c + s).alias("other"))
+    adjacent = adjacent.join(cells.withColumnRenamed("cell", "other"), "other").checkpoint()
+    rows = rows.join(subcells.select("subcell", "node", "cell", "crowded"), "subcell").join(cells, "cell").select(
+        "id", "x", "node", "cell", "crowded", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part")
+    ).checkpoint()
+
+    def around(rows: DataFrame, run, schema: str) -> DataFrame:
+        """``run`` on the points of thin subcells and each block of points in the cells around them."""
+        thin = rows.where("not crowded").drop("part").join(adjacent, "cell").drop("cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return _renewed(thin).groupBy("other", "part").cogroup(rows.groupBy("cell", "part")).applyInPandas(run, schema)
+
+    def count(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        counts = [pd.DataFrame({"id": part["id"], "n": near.sum(1)}) for part, near in _near(queries, block, eps)]
+        return pd.concat([pd.DataFrame(columns=["id", "n"], dtype="int64"), *counts])
+
+    def link(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        """Subcells with core neighbours of each point; core points speak for their subcell, under no id."""
+        block, found = block[block["core"]], [pd.DataFrame(columns=["id", "a", "b"], dtype="int64")]
+        for part, near in _near(queries, block, eps):
+            i, j = np.nonzero(near)
+            core, ids, nodes = (part[c].to_numpy()[i] for c in ("core", "id", "node"))
+            found.append(pd.DataFrame({"id": np.where(core, -1, ids), "a": nodes, "b": block["node"].to_numpy()[j]}).drop_duplicates())
+        return pd.concat(found).drop_duplicates()
+
+    counts = around(rows, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("neighbours"))
+    core = F.col("crowded") | F.coalesce(F.col("neighbours") >= min_points, F.lit(False))
+    rows = rows.join(counts, "id", "left").withColumn("core", core).drop("neighbours").checkpoint()
+    found = around(rows, link, "id long, a long, b long").checkpoint()
+    links = found.where("id = -1").select("a", "b")
+
+    crowded = subcells.where("crowded")
+    pairs = _side(crowded, "a", "cell").join(adjacent.select(F.col("cell").alias("cell_a"), F.col("other").alias("cell_b")), "cell_a")
+    pairs = _compared(pairs.join(_side(crowded, "b", "cell"), "cell_b").where("node_a < node_b"), dims, eps).checkpoint()
+    links = links.union(pairs.where("linked").select("node_a", "node_b"))
+    nodes = rows.where("core").select("node").distinct().checkpoint()
+    roots = _components(nodes, links)
+    for side in "ab":
+        pairs = pairs.join(roots.select(F.col("node").alias(f"node_{side}"), F.col("root").alias(f"root_{side}")), f"node_{side}")
+    unsure = pairs.where("root_a <> root_b").checkpoint()
+    if not unsure.isEmpty():
+        ends = unsure.select(F.col("node_a").alias("node")).union(unsure.select("node_b")).distinct()
+        touching = _touching(unsure, rows.select("id", "x", "node").join(ends, "node", "left_semi"), dims, eps, block)
+        roots = _components(nodes, links.union(touching))
+
+    numbers = position_within(roots.select("root", F.lit(0).alias("all")).distinct(), "all", [F.col("root")], "cluster")
+    clusters = roots.join(numbers, "root").select("node", F.col("cluster").cast("int").alias("cluster"))
+    border = found.where("id <> -1").groupBy("id").agg(F.min("b").alias("beside"))
+    placed = rows.join(border, "id", "left").select("id", "core", F.when(F.col("core"), F.col("node")).otherwise(F.col("beside")).alias("node"))
+    return everyone.join(placed.join(clusters, "node", "left"), "id", "left").select(
+        key, F.coalesce("core", F.lit(False)).alias("is_core"), F.coalesce("cluster", F.lit(-1)).alias("cluster")
     )
-    return out

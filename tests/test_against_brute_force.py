@@ -149,15 +149,14 @@ def test_kmeans_laws(spark):
     assert np.all(own <= dist.min(1) + 1e-9)
 
 
-def test_density_clusters_match_brute_force(spark):
-    rng = np.random.default_rng(1)
-    x = np.concatenate([rng.normal(0, 0.3, (80, 3)), rng.normal(3, 0.2, (60, 3)), rng.uniform(-5, 8, (30, 3))])
-    x = np.concatenate([x, x[:3]])  # identical points count separately
-    pdf = pd.DataFrame(x, columns=["a", "b", "c"])
+def check_density(spark, x, eps):
+    """Clusters of the points ``x`` equal those of a search from point to point."""
+    pdf = pd.DataFrame(x, columns=[f"x{i}" for i in range(x.shape[1])])
     pdf["account"] = [f"q{i}" for i in range(len(pdf))]
-    res = dbscan(spark.createDataFrame(pdf), ["a", "b", "c"], eps=0.3, min_points=5, block=32)
+    res = dbscan(spark.createDataFrame(pdf), [f"x{i}" for i in range(x.shape[1])], eps=eps, min_points=5, block=32)
     res = res.toPandas().set_index("account")
-    within = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)) <= 0.3
+    assert len(res) == len(x)
+    within = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)) <= eps
     core = within.sum(1) >= 5
     assert all(res.loc[f"q{i}", "is_core"] == core[i] for i in range(len(x)))
     label = -np.ones(len(x), int)
@@ -179,3 +178,26 @@ def test_density_clusters_match_brute_force(spark):
     assert len(set(mapping.values())) == len(mapping)
     for i in np.flatnonzero(~core):
         assert got[i] in ({mapping[label[j]] for j in np.flatnonzero(within[i] & core)} or {-1})
+
+
+def test_density_clusters_match_brute_force(spark):
+    rng = np.random.default_rng(1)
+    x = np.concatenate([rng.normal(0, 0.3, (80, 3)), rng.normal(3, 0.2, (60, 3)), rng.uniform(-5, 8, (30, 3))])
+    check_density(spark, np.concatenate([x, x[:3]]), eps=0.3)  # identical points count separately
+
+
+def test_crowded_places_are_joined_only_where_points_are_near(spark):
+    rng = np.random.default_rng(2)
+    # Slabs of far more points than one block, a little under and a little over eps apart, and many equal points.
+    left, near, far = (rng.uniform((start, 0), (start + 0.2, 0.3), (300, 2)) for start in (0, 1.19, 2.41))
+    gaps = np.array([[0.2, 0.15], [1.19, 0.15], [1.39, 0.1], [2.41, 0.1]])
+    same = np.repeat([[8.0, 8.0], [8.0, 9.0], [8.0, 10.01]], 70, axis=0)
+    check_density(spark, np.concatenate([left, near, far, gaps, same]), eps=1.0)
+
+
+def test_points_without_a_place_are_noise(spark):
+    rows = [("a", None), ("b", float("nan")), ("c", float("inf")), *((f"d{i}", 0.1 * i) for i in range(5))]
+    df = spark.createDataFrame(rows, "account string, x double")
+    got = {r.account: (r.is_core, r.cluster) for r in dbscan(df, ["x"]).collect()}
+    assert got == {a: (False, -1) if a in "abc" else (True, 0) for a, _ in rows}
+    assert dbscan(df.where("false"), ["x"]).count() == 0
