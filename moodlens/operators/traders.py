@@ -137,6 +137,30 @@ def retention(enriched: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def jump_response(market_days: DataFrame, account_days: DataFrame, least: int = 10, reach: int = 7) -> DataFrame:
+    """How traders buy, trade and succeed around days on which the mood moved by more than ``least`` points.
+
+    Every trader-day within ``reach`` days of a jump weighs the same, and counts
+    once for each such jump.  ``relative_volume`` measures a trader-day's volume
+    against the account's own mean.  Trader-days are summed by date before they
+    meet the jumps, so that overlapping jumps do not multiply them.
+    """
+    usual = F.avg("total_volume").over(Window.partitionBy("account"))  # one row per calendar day at most
+    relative = F.when(usual > 0, F.col("total_volume") / usual)
+    dates = account_days.select("date", "buy_percentage", "profitable_day", relative.alias("relative")).groupBy("date").agg(
+        F.count("*").alias("trader_days"), F.sum("buy_percentage").alias("buying"), F.sum("profitable_day").alias("winning"),
+        F.sum("relative").alias("relative"), F.count("relative").alias("related"),
+    )
+    direction = F.when(F.col("sentiment_change") > least, "up").when(F.col("sentiment_change") < -least, "down")
+    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    near = market_days.select(F.col("date").alias("jump"), direction.alias("direction")).where("direction is not null").select("*", offsets.alias("day_offset"))
+    near = near.select("direction", "day_offset", F.date_add("jump", F.col("day_offset")).alias("date"))
+    return near.join(dates, "date").groupBy("direction", "day_offset").agg(
+        F.count("*").alias("jumps"), F.sum("trader_days").alias("trader_days"), (F.sum("buying") / F.sum("trader_days")).alias("buy_percentage"),
+        (F.sum("winning") * 100 / F.sum("trader_days")).alias("win_rate"), F.try_divide(F.sum("relative"), F.sum("related")).alias("relative_volume"),
+    )
+
+
 def split_date(rows: DataFrame):
     """The earliest date with at least 80% of all rows on or before it; None without rows."""
     per_day = rows.groupBy("date").agg(F.count("*").alias("n"))  # one row per calendar day

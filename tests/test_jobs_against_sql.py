@@ -72,6 +72,9 @@ JOBS = [
     (traders.trader_skill_persistence, traders.TRADER_SKILL_PERSISTENCE_SQL),
     (traders.trader_regime_contrasts, traders.TRADER_REGIME_CONTRASTS_SQL),
     (traders.trader_retention_by_start_regime, traders.TRADER_RETENTION_BY_START_REGIME_SQL),
+    (traders.sentiment_jump_response, traders.SENTIMENT_JUMP_RESPONSE_SQL),
+    (traders.round_trip_returns_by_regime, traders.ROUND_TRIP_RETURNS_BY_REGIME_SQL),
+    (traders.trader_equity_curve, traders.TRADER_EQUITY_CURVE_SQL),
     (evaluation.scenario_regime_flags, evaluation.SCENARIO_REGIME_FLAGS_SQL),
 ]
 

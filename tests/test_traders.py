@@ -2,12 +2,13 @@
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from moodlens.operators import forecast, traders
+from moodlens.operators import forecast, roundtrips, traders
 from moodlens.operators.models import load_models
 from moodlens.operators.strategy import strategy_detail, strategy_summary
 from moodlens.session import fresh_folder
@@ -121,3 +122,33 @@ def test_contrasts_of_one_account_or_equal_differences_have_no_test(spark):
     both = got["Fear", "Greed"]
     assert (both.accounts, both.mean_diff, both.t_stat, both.p_value, both.significant, both.df) == (2, 2.0, None, None, None, 1)
     assert (got["Fear", "Neutral"].accounts, got["Fear", "Neutral"].t_stat) == (1, None)
+
+
+def test_tokens_are_paired_in_the_order_they_were_traded(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(900):  # two books, one with most of the legs
+        book, side = ("a", "X") if rng.random() < 0.9 else ("b", "Y"), rng.choice(["Buy", "Sell", "Open Long", "Settlement"])
+        ts = datetime(2024, 1, 1) + timedelta(minutes=rng.randint(0, 5000))
+        rows.append((*book, side, i, rng.choice([1.0, 2.5, float("nan")]), rng.choice([0.0, 0.1, 0.25, 3.0, float("inf")]), ts, "Fear"))
+    df = spark.createDataFrame(rows, "account string, coin string, direction string, trade_id long, execution_price double, size_tokens double, ts timestamp_ntz, classification string")
+    got = {}
+    for r in roundtrips.paired_legs(roundtrips.legs(df)).collect():
+        key = (r.account, r.bought.ts, r.bought.price, r.sold.ts, r.sold.price)
+        got[key] = got.get(key, 0) + r.tokens
+    expected = {}
+    for account in "ab":
+        lines = []
+        for sides in (("Buy", "Open Long"), ("Sell",)):
+            own = [r for r in rows if r[0] == account and r[2] in sides and r[4] == r[4] and 0 < r[5] < math.inf]
+            lines.append([[r[6], r[4], Decimal(str(r[5]))] for r in sorted(own, key=lambda r: (r[6], r[3]))])
+        bought, sold = lines
+        while bought and sold:
+            tokens = min(bought[0][2], sold[0][2])
+            key = (account, *bought[0][:2], *sold[0][:2])
+            expected[key] = expected.get(key, 0) + tokens
+            for line in lines:
+                line[0][2] -= tokens
+                if not line[0][2]:
+                    line.pop(0)
+    assert got == expected and len(got) > 150
