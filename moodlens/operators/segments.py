@@ -32,6 +32,8 @@ from moodlens.session import checkpoint_root, ship_package
 Z_COLUMNS = [f"z_{c}" for c in ACCOUNT_FEATURES]
 SILHOUETTE_BLOCK = 2048
 MAX_ANCHORS = 100_000
+# Distances that a task holds at a time.
+PAIRS_AT_ONCE = 5_000_000
 
 
 def standardized_accounts(profiles: DataFrame) -> DataFrame:
@@ -116,28 +118,32 @@ def _blocked(points: DataFrame, block: int) -> tuple[DataFrame, int]:
 
 
 def _pair_sums(anchors: pd.DataFrame, others: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
-    """Per anchor and other-point cluster: summed distance and count."""
+    """Per anchor and other-point cluster: summed distance and count.
+
+    Only ``PAIRS_AT_ONCE`` distances are held at a time, however many points there are.
+    """
     a = anchors[cols].to_numpy(dtype=np.float64)
     o = others[cols].to_numpy(dtype=np.float64)
-    sq = (a * a).sum(1)[:, None] + (o * o).sum(1)[None, :] - 2.0 * a @ o.T
-    d = np.sqrt(np.maximum(sq, 0.0))
-    same = anchors["account"].to_numpy()[:, None] == others["account"].to_numpy()[None, :]
-    d[same] = 0.0
+    names, other_names = anchors["account"].to_numpy(), others["account"].to_numpy()
     labels = others["cluster"].to_numpy()
-    rows = []
-    for c in np.unique(labels):
-        m = labels == c
-        rows.append(
-            pd.DataFrame(
-                {
-                    "account": anchors["account"].to_numpy(),
-                    "other": np.int32(c),
-                    "dist_sum": d[:, m].sum(1),
-                    "n": np.int64(m.sum()),
-                }
-            )
-        )
-    return pd.concat(rows, ignore_index=True)
+    clusters, sizes = np.unique(labels, return_counts=True)
+    sums = np.zeros((len(clusters), len(a)))
+    step = max(1, PAIRS_AT_ONCE // len(a))
+    for start in range(0, len(o), step):
+        part = slice(start, start + step)
+        sq = (a * a).sum(1)[:, None] + (o[part] * o[part]).sum(1)[None, :] - 2.0 * a @ o[part].T
+        d = np.sqrt(np.maximum(sq, 0.0))
+        d[names[:, None] == other_names[None, part]] = 0.0
+        for k, c in enumerate(clusters):
+            sums[k] += d[:, labels[part] == c].sum(1)
+    return pd.DataFrame(
+        {
+            "account": np.tile(names, len(clusters)),
+            "other": np.repeat(clusters.astype(np.int32), len(a)),
+            "dist_sum": sums.ravel(),
+            "n": np.repeat(sizes.astype(np.int64), len(a)),
+        }
+    )
 
 
 def _silhouette_from_sums(sums: DataFrame, clusters: DataFrame) -> DataFrame:

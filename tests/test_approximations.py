@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from moodlens.operators.daily import enrich_trades
+from moodlens.operators.segments import _pair_sums
 from moodlens.plans import days, inputs
 
 
@@ -46,3 +49,18 @@ def test_pnl_quantiles_rank_within_one_percent(spark, data_root, folder):
         target = r["p"] * n
         # Some position of the returned value in the sorted list is within 0.01 n of p n.
         assert lo <= target + 0.01 * n and hi >= target - 0.01 * n, r
+
+
+def test_sampled_silhouette_holds_few_distances_at_once():
+    rng = np.random.default_rng(0)
+    points = pd.DataFrame({"account": [f"a{i}" for i in range(6_000)], "cluster": rng.integers(0, 3, 6_000), "x": rng.normal(size=6_000)})
+    tracemalloc.start()
+    sums = _pair_sums(points.head(5_000), points, ["x"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    gap = np.abs(points["x"].to_numpy()[0] - points["x"].to_numpy())
+    first = sums[sums["account"] == "a0"].set_index("other")
+    for cluster, rows in points.groupby("cluster"):
+        assert first.loc[cluster, "n"] == len(rows)
+        assert abs(first.loc[cluster, "dist_sum"] - gap[rows.index].sum()) < 1e-4
