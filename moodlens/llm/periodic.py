@@ -213,7 +213,8 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
             if size >= BATCH_WORDS:
                 yield group
                 group, size = [], 0
-        yield group
+        if group:
+            yield group
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -66,3 +66,11 @@ def test_copies_and_long_texts_share_a_grammar(spark):
 
 def test_empty_table(spark):
     assert periodic.periodic_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_table_may_end_with_a_full_batch_of_words(spark, monkeypatch):
+    monkeypatch.setattr(periodic, "BATCH_WORDS", 5)
+    df = spark.createDataFrame([(1, "a b"), (2, "c d e"), (3, "a b c d e")], "doc_id long, text string").coalesce(1)
+    assert sorted((r.doc_id, r.n_words, r.collapsed) for r in periodic.periodic_runs(df).collect()) == [
+        (1, 2, "a b"), (2, 3, "c d e"), (3, 5, "a b c d e"),
+    ]
