@@ -120,20 +120,26 @@ def equity_curve(fills: DataFrame, index: DataFrame) -> DataFrame:
     ).checkpoint()
     last = traded.agg(F.max("date")).first()[0]
     dates = bounded_broadcast(index.select("date"), MAX_DAY_ROWS)
-    so_far = lambda column, *keys: F.sum(column).over(Window.partitionBy(*keys).orderBy("date"))
-
     prices = traded.groupBy("coin", "date").agg((F.sum("worth") / F.sum("tokens").cast("double")).alias("price"))
     prices = _each_day(prices, last, "coin").join(dates, "date").checkpoint()
-    held = _each_day(traded.select(*BOOK, "date", so_far("change", *BOOK).alias("held")), last, *BOOK).where("held <> 0")
+    # A trader's rows meet in one task once; the days without trades are filled in and added up there.
+    rows = traded.select(*BOOK, "date", "change", "cash").repartition("account")
+    ordered, book = Window.partitionBy("account").orderBy("date", "coin"), Window.partitionBy(*BOOK).orderBy("date")
+    until = lambda following: F.coalesce(F.date_sub(following, 1), F.lit(last)).alias("until")
+    rows = rows.withColumns({
+        "cash": F.sum("cash").over(ordered.rowsBetween(Window.unboundedPreceding, 0)), "next": F.lead("date").over(ordered),
+        "held": F.sum("change").over(book), "next_of_coin": F.lead("date").over(book),
+    })
+    nothing = lambda column: F.lit(None).cast(rows.schema[column].dataType).alias(column)
+    holding = F.when(F.col("held") != 0, F.struct("coin", "held", nothing("cash"), until("next_of_coin")))
+    # The last row of a trader's day has the cash of all coins.
+    balance = F.when(F.col("next").isNull() | (F.col("next") > F.col("date")), F.struct(nothing("coin"), nothing("held"), "cash", until("next")))
+    spans = rows.select("account", "date", F.explode(F.array_compact(F.array(holding, balance))).alias("span")).select("account", "date", "span.*")
+    each = spans.withColumn("date", F.explode(F.sequence("date", "until"))).join(dates, "date")
     value = F.col("held").cast("double") * F.col("price")
-    values = held.join(bounded_broadcast(prices, MAX_BLOCKS), ["coin", "date"]).groupBy("account", "date").agg(
-        money(value).alias("value"), money(F.abs(value)).alias("exposure")
-    )
-    cash = traded.groupBy("account", "date").agg(F.sum("cash").alias("cash"))
-    cash = _each_day(cash.select("account", "date", so_far("cash", "account").alias("cash")), last, "account")
     cents = lambda amount: F.round(F.round(amount, 6), 2).cast("double")  # noise in the last digits must not tip half a cent
-    curve = cash.join(dates, "date").join(values, ["account", "date"], "left").select(
-        "account", "date", cents(F.col("cash") + F.coalesce("value", F.lit(0))).alias("equity"), cents(F.coalesce("exposure", F.lit(0))).alias("exposure")
-    )
+    curve = each.join(bounded_broadcast(prices, MAX_BLOCKS), ["coin", "date"], "left").groupBy("account", "date").agg(
+        F.max("cash").alias("cash"), F.coalesce(money(value), F.lit(0)).alias("value"), F.coalesce(money(F.abs(value)), F.lit(0)).alias("exposure")
+    ).select("account", "date", cents(F.col("cash") + F.col("value")).alias("equity"), cents("exposure").alias("exposure"))
     highest = F.max("equity").over(Window.partitionBy("account").orderBy("date"))
     return curve.withColumn("drawdown", F.round(F.col("equity") - F.greatest(highest, F.lit(0.0)), 2))

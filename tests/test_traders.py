@@ -152,3 +152,15 @@ def test_tokens_are_paired_in_the_order_they_were_traded(spark):
                 if not line[0][2]:
                     line.pop(0)
     assert got == expected and len(got) > 150
+
+
+def test_equity_curve_brings_each_traders_rows_together_once(spark):
+    rows = [("a", "X", "Buy", 1, 2.0, 3.0, 0.1, datetime(2024, 1, 1), START), ("a", "Y", "Sell", 2, 5.0, 1.0, 0.0, datetime(2024, 1, 3), date(2024, 1, 3)),
+            ("a", "X", "Sell", 3, 4.0, 3.0, 0.0, datetime(2024, 1, 3), date(2024, 1, 3))]
+    fills = spark.createDataFrame(rows, "account string, coin string, direction string, trade_id long, execution_price double, size_tokens double, fee double, ts timestamp_ntz, date date")
+    index = spark.createDataFrame([(START + timedelta(d),) for d in range(5)], "date date")
+    curve = roundtrips.equity_curve(fills, index)
+    got = [tuple(r) for r in curve.orderBy("date").collect()]
+    assert got == [("a", START, -0.1, 6.0, -0.1), ("a", START + timedelta(1), -0.1, 6.0, -0.1), ("a", START + timedelta(2), 5.9, 5.0, 0.0)]
+    plan = curve._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
