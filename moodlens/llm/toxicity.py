@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import pickle
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, zip_longest
 from typing import NamedTuple
 
@@ -35,7 +35,9 @@ SAMPLE_CHARS = 20_000_000
 # Texts of more characters join the sample last, the shortest first, where room is left.
 LONG_CHARS = 200_000
 # Words remembered by a worker at most.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 100_000
+# New words whose vectors are worked out at once.
+WORDS_AT_ONCE = 5_000
 
 
 def word_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +196,7 @@ def gradients(net: Network, words: Sequence[str], windows: np.ndarray, labels: n
     return loss, Network(dtable, dinputs, dstates, dbias, np.einsum("tb,tbh->h", dlook, both), dout, np.zeros_like(net.head))
 
 
-def _numbered(texts: Sequence[list[str]]) -> tuple[list[str], list[np.ndarray]]:
+def _numbered(texts: Iterable[list[str]]) -> tuple[list[str], list[np.ndarray]]:
     """Distinct words, and each text as their numbers."""
     at: dict[str, int] = {}
     rows = [np.array([at.setdefault(w, len(at)) for w in words], np.int64) for words in texts]
@@ -231,7 +233,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], share: float = 0.5
     windows without a clue, or with a harmless one, are weighed properly.
     """
     rng = np.random.default_rng(seed)
-    vocabulary, rows = _numbered([text_words(t) for t in texts])
+    vocabulary, rows = _numbered(text_words(t) for t in texts)
     y = np.array(labels, np.float32)
 
     net = starting_network(rng)
@@ -292,8 +294,8 @@ class Scorer:
         """Numbers of the words, after working out the gate inputs of new ones."""
         at = self.at
         new = list(set(words).difference(at))
-        for part in range(0, len(new), 20_000):
-            own = new[part : part + 20_000]
+        for part in range(0, len(new), WORDS_AT_ONCE):
+            own = new[part : part + WORDS_AT_ONCE]
             vectors, _ = word_vectors(self.net.table, *word_buckets(own))
             first = len(at)
             while first + len(own) > self.gates.shape[1]:
