@@ -32,6 +32,8 @@ GRAM = 24
 # Bytes of text worked on at once; bytes of segments sorted at once.
 BLOCK_BYTES = 4_000_000
 SORT_BYTES = 1_000_000
+# Bytes of text hashed at once: each takes about 40 bytes of memory meanwhile.
+HASH_BYTES = 500_000
 # Bytes of text per bucket of keys.
 BUCKET_BYTES = 32_000_000
 # A key with more distinct segments is replaced by the strings themselves.
@@ -66,7 +68,21 @@ def string_keys(data: np.ndarray) -> np.ndarray:
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Key, text number, first string and number of strings of each segment of the texts."""
+    """Key, text number, first string and number of strings of each segment of the texts.
+
+    Some texts are hashed at a time, so that only the segments are held for all.
+    """
+    group = np.cumsum([len(t) for t in texts]) // HASH_BYTES
+    heads = np.flatnonzero(np.diff(group, prepend=-1)).tolist() or [0]
+    parts = []
+    for head, end in zip(heads, [*heads[1:], len(texts)], strict=True):
+        keys, owner, starts, counts = _segments(texts[head:end])
+        parts.append((keys, owner + head, starts, counts))
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The segments of a few texts, hashed together."""
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     if not len(sizes) or sizes.max() < LENGTH:
@@ -135,9 +151,12 @@ def shared_keys(rows: DataFrame, buckets: int) -> DataFrame:
             np.frombuffer(i, np.int64)[(p & np.uint64((1 << 20) - 1)).astype(np.int64)]
             for i, p in zip(group["ids"], pairs, strict=True)
         ])
-        keys = (np.concatenate(pairs) >> np.uint64(20)).astype(np.int64)
+        keys = np.concatenate(pairs)
+        keys >>= np.uint64(20)
+        keys = keys.view(np.int64)
         order = np.argsort(keys)
-        same = keys[order[1:]] == keys[order[:-1]]
+        ordered = keys[order]
+        same = ordered[1:] == ordered[:-1]
         met = order[np.append(same, False) | np.append(False, same)]
         known = np.concatenate([np.frombuffer(k, np.int64).reshape(2, -1) for k in group["known"]], axis=1)
         return pd.DataFrame({"id": np.append(ids[met], known[1]), "key": np.append(keys[met], known[0])})

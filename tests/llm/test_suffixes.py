@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from moodlens.llm import suffixes
+from moodlens.session import written
 
 
 def brute(rows):
@@ -70,3 +73,27 @@ def test_removed_passages_match_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert suffixes.repeat_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_hashing_many_texts_takes_little_memory():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, 20_000, np.uint8).tobytes() for _ in range(200)]
+    whole = suffixes._segments(texts)
+    tracemalloc.start()
+    try:
+        parts = suffixes.segments(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(parts, whole, strict=True))
+    assert peak < 25 * sum(map(len, texts))
+
+
+def test_python_tasks_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].map(len).sum())]})
+
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat(cast(id % 10 as string), 100000) as text")
+    found = written(spark, texts.mapInPandas(sizes, "size long"), "batch-sizes").toPandas()["size"]
+    assert found.sum() == 40_000_000 and found.max() < 10_000_000
