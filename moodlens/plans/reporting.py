@@ -26,7 +26,7 @@ def analytics_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report tables under a run-stamped folder; one manifest row per table."""
     run_time = datetime.now()
     days = inputs.days(spark, data_dir).checkpoint()
-    board = leaderboard(fitted_models(spark, data_dir, MODEL_NAMES).predictions(MODEL_NAMES), digits=3)
+    board = leaderboard(fitted_models(spark, data_dir, MODEL_NAMES, days).predictions(MODEL_NAMES), digits=3)
     tables = {
         "executive_summary": summary_op(days, run_time),
         "insights": insights(days),

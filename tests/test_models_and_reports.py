@@ -17,8 +17,9 @@ from moodlens.operators.classify import (
     score_scenarios,
 )
 from moodlens.operators.evaluation import leaderboard
+from moodlens.operators.prepare import DAY_FEATURES
 from moodlens.operators.report import RUN_STAMP_FORMAT, executive_summary, export_tables
-from moodlens.plans import reporting
+from moodlens.plans import inputs, modeling, reporting
 from moodlens.session import checkpoint_root
 
 
@@ -116,3 +117,11 @@ def test_executive_summary_matches_sql(spark, data_root):
     cols = list(expected.columns)
     oracle.assert_same_rows(actual[cols], expected, cols)
     assert actual["generated_at"].notna().all()
+
+
+def test_models_are_fitted_on_days_the_caller_has(spark, monkeypatch):
+    monkeypatch.setattr(inputs, "state", lambda spark, data_dir: (data_dir,))
+    monkeypatch.setattr(inputs, "days", None)  # reading the fills again would fail
+    columns = [f"cast(id % 7 as double) as {c}" for c in DAY_FEATURES]
+    days = spark.range(50).selectExpr("date_add(date'2024-01-01', cast(id as int)) as date", "cast(id % 2 as int) as profitable_day", *columns)
+    assert modeling.fitted_models(spark, "days-at-hand", [], days).training.n_train == 40
