@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from moodlens.functions.timeparse import parse_day_first_time
 from moodlens.operators.daily import ENRICHED_COLUMNS
 from moodlens.operators.incremental import MONTH, month_of, refresh_daily_table
 from moodlens.session import MAX_DAY_ROWS, bounded_broadcast, checkpoint_root, path_exists
@@ -63,10 +64,12 @@ class FillStream:
         """Quarantine bad rows, store the new fills; returns them (checkpointed)."""
         raw = batch.checkpoint()
         quarantine(raw).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        keyed = keyed_trades(raw).dropDuplicates(["date", "fill_key"]).select("fill_key", *TRADE_COLUMNS, month_of("date").alias(MONTH))
+        keyed = keyed_trades(raw).select("fill_key", *TRADE_COLUMNS, month_of("date").alias(MONTH))
         self.schema = StructType([*keyed.schema.fields, StructField("batch", LongType())])
         if path_exists(self.spark, self.trades):
-            months = bounded_broadcast(keyed.select(MONTH).distinct(), MAX_DAY_ROWS)
+            # Taken from the raw times, so that only the join below works out fingerprints.
+            dates = raw.select(parse_day_first_time("timestamp_ist").cast("date").alias("date")).where("date is not null")
+            months = bounded_broadcast(dates.select(month_of("date").alias(MONTH)).distinct(), MAX_DAY_ROWS)
             earlier = self.loaded().where(F.col("batch") < batch_id).join(months, MONTH).select("date", "fill_key")
             keyed = keyed.join(earlier, ["date", "fill_key"], "left_anti")
         added = keyed.checkpoint()
