@@ -15,13 +15,13 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.session import written
 
-# Letters, digits and everything beyond ASCII; A-Z are lower-cased afterwards.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are letters, digits and everything beyond ASCII; this stands between them.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Words of a template that enter the index, the rarest first.
 RARE_WORDS = 8
 # Share of a template's rare words, by weight, that must stand in place.
@@ -62,11 +62,10 @@ NOTICES = (
 )
 
 
-def word_weights(words: Column, documents: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
-    """Inverse document frequency of each word of ``vocabulary`` over all documents, in thousandths."""
-    own = F.array_intersect(F.transform(words, F.lower), F.array(*map(F.lit, vocabulary)))
-    total = documents.count()
-    seen = documents.select(F.explode(own).alias("word")).groupBy("word").count().collect()  # at most the vocabulary
+def word_weights(texts: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
+    """Inverse document frequency of each word of ``vocabulary`` in thousandths, from the ``spots`` of all texts."""
+    total = texts.count()
+    seen = texts.select(F.explode(F.array_distinct("spots.word")).alias("word")).groupBy("word").count().collect()  # at most the vocabulary
     found = {r["word"]: r["count"] for r in seen}
     return {w: round(1000 * math.log((total + 1) / (found.get(w, 0) + 0.5))) + 1 for w in vocabulary}
 
@@ -106,18 +105,19 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
     empty, repeated rows are scanned each by itself, and an empty table gives no rows.
     """
     spark = documents.sparkSession
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
-    weights = word_weights(words, documents, sorted({w for t in templates for w in t.text.split()}))
-    index, needs = postings(templates, weights)
-    indexed = sorted({r[0] for r in index})
+    # Extracting all matches of a pattern copies the whole text for each; splitting does not.
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), "")
+    vocabulary = sorted({w for t in templates for w in t.text.split()})
     # Only an all-ASCII word can match: lower() also turns a few other letters into ASCII ones.
-    matches = lambda spot: spot["word"].isin(indexed) & spot["ascii"]
+    matches = lambda spot: spot["word"].isin(vocabulary) & spot["ascii"]
     spots = F.filter(F.transform("words", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"), (F.octet_length(w) == F.length(w)).alias("ascii"))), matches)
     stored = documents.select("doc_id", words.alias("words")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
         F.transform(spots, lambda s: F.struct(s["word"].alias("word"), s["at"].alias("at"))).alias("spots"),
     )
+    # Texts are cut into words once: the weights and the index both come from what is stored.
     stored = written(spark, stored, "license-words")
+    index, needs = postings(templates, word_weights(stored, vocabulary))
     places = spark.createDataFrame(index, "word string, template int, place int, weight long")
     wanted = spark.createDataFrame(needs, "template int, label string, length int, total long, keys long")
     aligned = (

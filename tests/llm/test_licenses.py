@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from moodlens.llm import licenses
 from moodlens.llm.jobs import license_labels
 
@@ -42,3 +44,16 @@ def test_notices_need_their_key_phrases_in_place(spark):
 
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    df = spark.createDataFrame([(i, f"text {i} under the MIT License") for i in range(50)], "doc_id long, text string")
+    found = licenses.scan_licenses(df.withColumn("text", counted("text"))).collect()
+    assert [len(r.licenses) for r in found] == [1] * 50 and reads.value == 50
