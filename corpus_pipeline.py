@@ -22,7 +22,8 @@ KEY = "_text_hash"
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity, by a network fitted on the labelled ones."""
     network = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.with_scores(docs, network, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
+    kept = toxicity.with_scores(docs, network, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
+    return written(spark, kept, "harmless-documents")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.session import ship_package
+from moodlens.session import ship_package, written
 
 WINDOW = 64
 STRIDE = 48
@@ -35,9 +35,12 @@ SAMPLE_CHARS = 20_000_000
 # Texts of more characters join the sample last, the shortest first, where room is left.
 LONG_CHARS = 200_000
 # Words remembered by a worker at most.
-MEMORY_WORDS = 100_000
+MEMORY_WORDS = 50_000
 # New words whose vectors are worked out at once.
 WORDS_AT_ONCE = 5_000
+# Words of the texts, and windows, that are read together: enough to keep numpy busy.
+GROUP_WORDS = 32_000
+WINDOWS_AT_ONCE = 512
 
 
 def word_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -306,8 +309,8 @@ class Scorer:
         return np.fromiter(map(at.__getitem__, words), np.int64, len(words))
 
     def _batched(self, windows: np.ndarray) -> np.ndarray:
-        parts = range(0, len(windows), 2048)
-        return np.concatenate([window_logits(self.net, self.gates, windows[p : p + 2048]) for p in parts])
+        parts = range(0, len(windows), WINDOWS_AT_ONCE)
+        return np.concatenate([window_logits(self.net, self.gates, windows[p : p + WINDOWS_AT_ONCE]) for p in parts])
 
     def text_logits(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Scores of all overlapping windows of each text; windows of many texts are read together."""
@@ -316,7 +319,7 @@ class Scorer:
             words = text_words(text)
             group.append(words)
             size += len(words) + WINDOW
-            if size > 150_000 or i == len(texts) - 1:
+            if size > GROUP_WORDS or i == len(texts) - 1:
                 if len(self.at) > MEMORY_WORDS:
                     self._forget()
                 numbers = self._numbers([w for words in group for w in words])
@@ -378,11 +381,15 @@ def score_documents(documents: DataFrame, network: Network) -> DataFrame:
     Only ``text`` enters the score.  Null and empty texts are scored as one empty
     window; repeated rows get equal scores; an empty table gives no rows.
     """
-    return with_scores(documents.select(F.col("doc_id").cast("long"), F.col("text")), network).select("doc_id", "score")
+    scored = with_scores(documents.select(F.col("doc_id").cast("long"), F.col("text")), network).select("doc_id", "score")
+    return written(documents.sparkSession, scored, "toxicity-scores")
 
 
 def with_scores(rows: DataFrame, network: Network, name: str = "score") -> DataFrame:
-    """``rows`` with the score of their ``text`` in the column ``name``."""
+    """``rows`` with the score of their ``text`` in the column ``name``.
+
+    Best stored with ``written``, which hands the texts to Python in small batches.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     weights = spark.sparkContext.broadcast(tuple(network))  # a fixed size, a few MB

@@ -1,6 +1,7 @@
 """The recurrent network: exact gradients, windows, held-out accuracy on made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,3 +85,15 @@ def test_job_over_empty_tables_and_rows_without_id(spark, tmp_path):
         spark.createDataFrame(marks, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
         got = toxic_documents(spark, f"{tmp_path}/{name}").collect()
         assert len(got) == len(rows) and all(r.held_out is not None and r.predicted == 0 for r in got)
+
+
+def test_memory_of_scoring_does_not_grow_with_the_texts():
+    texts, _ = corpus(1500, 2)
+    scorer = toxicity.Scorer(toxicity.starting_network(np.random.default_rng(1)))
+    tracemalloc.start()
+    try:
+        scores = scorer.scores(texts)
+        peak = tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == 1500 and peak < 45
